@@ -171,7 +171,7 @@ parsed AS (
     CASE WHEN regexp_full_match(regexp_replace(b.revenue, '^\s+|\s+$', '', 'g'),
                                 '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
          THEN TRY_CAST(regexp_replace(b.revenue, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS revenue_value,
-    CASE WHEN isnan(b.pax) THEN NULL ELSE b.pax END AS pax_value,
+    CASE WHEN lower(CAST(b.pax AS VARCHAR)) = 'nan' THEN NULL ELSE b.pax END AS pax_value,
     CAST(floor(date_diff('microsecond', b.issue_date, b.departure_date) / 86400000000.0) AS INTEGER)
       AS booking_window,
     f.row_id IS NOT NULL AS is_first
