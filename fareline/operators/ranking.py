@@ -1,0 +1,45 @@
+"""Position of each row within its group, without sorting a whole group in one task.
+
+A ``row_number()`` window over ``partitionBy(route)`` sends every row of a
+route to one task; when one route holds a third of the bookings that task
+sorts a third of the table.  Here the rows are range-partitioned on the group
+keys plus the order, which splits a hot group over many partitions, and each
+row's position is its partition-local offset plus the number of rows of its
+group in earlier partitions.  The per-(partition, group) run table that
+carries those offsets has at most partitions + groups rows, so it is
+broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# monotonically_increasing_id() keeps the partition index above bit 33.
+_PARTITION_SHIFT = 33
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[str | Column],
+                rank: str = "_rank", size: str = "_n") -> DataFrame:
+    """Add ``rank`` (1-based position in ``order`` within ``keys``) and ``size`` (group rows).
+
+    ``order`` must make positions unique (end it with a unique column); rows
+    with null keys form their own groups.
+    """
+    cols = [F.col(k) for k in keys] + [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_pid", F.shiftright("_rid", _PARTITION_SHIFT))
+    runs = tagged.groupBy("_pid", *keys).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
+    runs = runs.select(F.col("_pid").alias("_run_pid"), *[F.col(k).alias(renamed[k]) for k in keys], "_first",
+                       F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
+                       F.sum("_cnt").over(group).alias(size))
+    cond = F.col("_pid") == F.col("_run_pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(renamed[k]))
+    joined = tagged.join(F.broadcast(runs), cond, "inner")
+    position = F.col("_rid") - F.col("_first") + F.col("_before") + 1
+    return joined.select(*df.columns, position.alias(rank), F.col(size))
