@@ -7,13 +7,16 @@ spread over tasks like any other rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from fareline.functions import stats
+from fareline.functions import models, sarima, stats
 from fareline.sources import price_lists as S
 from fareline.sources.tables import read_table
 
@@ -59,6 +62,66 @@ def forecast_price_lists(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal_naive_requests(S.validate_requests(read_table(spark, folder, "price_lists")))
 
 
+MODEL_FORECAST_SCHEMA = ("list_id long, model string, step int, date date, price double, lower double, "
+                         "upper double, detail string")
+
+
+def _request_forecasts(row) -> list[dict]:
+    """Seasonal ARIMA, Holt-Winters and the smoothed hybrid for one request's prices."""
+    y = np.asarray(row["_prices"], dtype=float)
+    h, m = int(row["horizon"]), int(row["seasonal_m"])
+    z = stats.norm_ppf((1.0 + float(row["confidence"])) / 2.0)
+    start = row["start_date"]
+    if start is None or pd.isna(start):
+        dates = [None] * h
+    else:
+        dates = [start + dt.timedelta(days=len(y) - 1 + i) for i in range(1, h + 1)]
+    out = []
+
+    def emit(model, values, sigma, detail):
+        for i, v in enumerate(values):
+            lo = max(v - z * sigma, 0.0)
+            out.append({"list_id": int(row["list_id"]), "model": model, "step": i + 1, "date": dates[i],
+                        "price": float(v), "lower": float(lo), "upper": float(v + z * sigma), "detail": detail})
+
+    fit = sarima.select_order(y, m)
+    if fit is not None:
+        base = sarima.forecast(y, fit, h)
+        sigma = float(np.sqrt(fit["sigma2"]))
+        emit("seasonal_arima", base, sigma, sarima.order_label(fit))
+        level, alpha = models.simple_smoothing_level(fit["_resid"])
+        emit("smoothed_hybrid", np.maximum(base + level, 0.0), sigma, f"alpha={alpha:.2f}")
+    hw = models.fit_holt_winters(y, m, h)
+    if hw is not None:
+        values, a, b, g, sse = hw
+        emit("holt_winters", values, float(np.sqrt(sse / len(y))), f"alpha={a:.3f},beta={b:.3f},gamma={g:.3f}")
+    return out
+
+
+def model_forecasts_requests(requests: DataFrame, partitions: int) -> DataFrame:
+    """Fitted-model forecasts of every valid request; a request too short for a model gets no rows for it.
+
+    Each request is independent, so the rows are spread round-robin over
+    ``partitions`` tasks (one small shuffle of the request rows) and fitted
+    where they land.
+    """
+    valid = requests.filter("valid").select("list_id", "_prices", "horizon", "seasonal_m", "confidence",
+                                            "start_date")
+
+    def fit_all(batches):
+        for pdf in batches:
+            rows = [r for _, row in pdf.iterrows() for r in _request_forecasts(row)]
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in MODEL_FORECAST_SCHEMA.split(", ")])
+
+    return valid.repartition(partitions).mapInPandas(fit_all, MODEL_FORECAST_SCHEMA)
+
+
+def forecast_price_lists_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal ARIMA, Holt-Winters and smoothed-hybrid forecasts of every valid price-list request."""
+    requests = S.validate_requests(read_table(spark, folder, "price_lists"))
+    return model_forecasts_requests(requests, spark.sparkContext.defaultParallelism)
+
+
 # DuckDB reference SQL ---------------------------------------------------------
 PARSED_CTE = r"""
 tokens AS (
