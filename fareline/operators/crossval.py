@@ -7,9 +7,16 @@ with the training day it repeats.  The whole fold table is days x folds.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions import models
+
 from fareline.operators.evaluation import EPSILON
 from fareline.operators.series import ALL_SERIES
 
@@ -56,3 +63,83 @@ def cv_summary(scores: DataFrame) -> DataFrame:
     for m in ("mae", "rmse", "mape"):
         aggs += [F.avg(m).alias(f"{m}_mean"), F.stddev_samp(m).alias(f"{m}_sd")]
     return scores.groupBy("route").agg(*aggs)
+
+
+CV_SCHEMA = "route string, fold int, model string, n_train int, n_test int, mae double, rmse double, mape double"
+
+
+def _scores(actual: np.ndarray, predicted: np.ndarray) -> tuple[float, float, float]:
+    e = actual - predicted
+    mape = 100.0 * float(np.mean(np.abs(e) / np.maximum(np.abs(actual), EPSILON)))
+    return float(np.mean(np.abs(e))), float(np.sqrt(np.mean(e * e))), mape
+
+
+def cross_validate_arima(folds: DataFrame) -> DataFrame:
+    """ARIMA(1,1,1) refitted on each fold's training days and scored on its test days.
+
+    One grouped map per route and fold (each group is one series' days);
+    folds whose fit fails are skipped.
+    """
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        train = pdf.loc[pdf["role"] == "train", "price"].to_numpy(dtype=float)
+        test = pdf.loc[pdf["role"] == "test", "price"].to_numpy(dtype=float)
+        got = None
+        if len(test):
+            try:
+                got = models.fit_arima111(train, len(test))
+            except (FloatingPointError, ValueError, ZeroDivisionError, OverflowError):
+                got = None
+        if got is None:
+            return pd.DataFrame(columns=[c.split()[0] for c in CV_SCHEMA.split(", ")])
+        mae, rmse, mape = _scores(test, np.asarray(got[0]))
+        return pd.DataFrame([{"route": pdf["route"].iloc[0], "fold": int(pdf["fold"].iloc[0]), "model": "ARIMA",
+                              "n_train": len(train), "n_test": len(test), "mae": mae, "rmse": rmse,
+                              "mape": mape}])
+    return folds.select("route", "fold", "t", "price", "role").groupBy("route", "fold").applyInPandas(
+        score, CV_SCHEMA)
+
+
+def fold_windows(folds: DataFrame, n: int = 30) -> DataFrame:
+    """Per route, fold and day: the ``n`` earlier prices scaled by that fold's training range, and the label."""
+    order = Window.partitionBy("route", "fold").orderBy("t")
+    whole = Window.partitionBy("route", "fold")
+    hist = folds.withColumn("_h", F.collect_list("price").over(order.rowsBetween(-n, -1)))
+    train_price = F.when(F.col("role") == "train", F.col("price"))
+    hist = hist.withColumn("_lo", F.min(train_price).over(whole)).withColumn("_hi", F.max(train_price).over(whole))
+    span = F.col("_hi") - F.col("_lo")
+
+    def scale(x):
+        return F.when(span > 0, (x - F.col("_lo")) / span).otherwise(F.lit(0.0))
+
+    return hist.filter(F.size("_h") == n).select(
+        "route", "fold", "role", "price", "_lo", "_hi",
+        F.transform("_h", scale).alias("_scaled"), scale(F.col("price")).alias("label"))
+
+
+def cross_validate_windows(folds: DataFrame, k: int, fit_model, n: int = 30) -> DataFrame:
+    """The window regressor refitted per fold on its training windows, one-step scores on its test days.
+
+    ``fit_model(examples)`` trains on a DataFrame of ``features, label``.  The
+    fold windows are written once (reliable checkpoint); each of the ``k``
+    fits is a distributed training job on one fold's rows.  Routes need more
+    than ``n`` training days in a fold to be scored.
+    """
+    windows = fold_windows(folds, n).withColumn("features", array_to_vector("_scaled")).checkpoint(eager=True)
+    parts = []
+    for fold in range(1, k + 1):
+        mine = windows.filter(F.col("fold") == fold)
+        model = fit_model(mine.filter(F.col("role") == "train").select("features", "label"))
+        scored = model.transform(mine.filter(F.col("role") == "test"))
+        pred = F.col("_lo") + F.col("prediction") * (F.col("_hi") - F.col("_lo"))
+        e = F.col("price") - pred
+        parts.append(scored.groupBy("route", "fold").agg(
+            F.count(F.lit(1)).cast("int").alias("n_test"), F.avg(F.abs(e)).alias("mae"),
+            F.sqrt(F.avg(e * e)).alias("rmse"),
+            (100.0 * F.avg(F.abs(e) / F.greatest(F.abs(F.col("price")), F.lit(EPSILON)))).alias("mape")))
+    scores = reduce(DataFrame.unionByName, parts)
+    n_train = windows.filter(F.col("role") == "train").groupBy("route", "fold").agg(
+        F.count(F.lit(1)).cast("int").alias("n_train"))
+    out = scores.join(n_train, ["route", "fold"], "inner").filter(F.col("n_train") > n)
+    return out.select("route", F.col("fold").cast("int"), F.lit("Sequence").alias("model"), "n_train", "n_test",
+                      "mae", "rmse", "mape")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import crossval as C
+from fareline.operators import sequence as Q
 from fareline.plans.series import DAILY_SERIES_CTE, series_table
+from fareline.session import checkpoint_root
 
 
 def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +22,15 @@ def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
     return C.cv_summary(C.cross_validate_naive(C.walk_forward_folds(series_table(spark, folder))))
 
 
+def cross_validate_models(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Walk-forward scores of ARIMA(1,1,1) and the window regressor, both refitted on every fold."""
+    checkpoint_root(spark)
+    folds = C.walk_forward_folds(series_table(spark, folder), k).checkpoint(eager=True)
+    arima = C.cross_validate_arima(folds)
+    windows = C.cross_validate_windows(folds, k, lambda examples: Q.forest().fit(examples))
+    return arima.unionByName(windows)
+
+
 # DuckDB reference SQL ---------------------------------------------------------
 FOLDS_CTE = DAILY_SERIES_CTE + """,
 sized AS (
