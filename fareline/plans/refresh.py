@@ -1,4 +1,4 @@
-"""The daily refresh and the model study.
+"""The daily refresh.
 
 ``refresh_forecasts`` is the scheduled job: clean the bookings, build the
 daily series, forecast 30 days with ARIMA, the window regressor and the
@@ -8,10 +8,6 @@ and write the run's audit events.  Every table it leaves is a new folder
 below the checkpoint folder; the inputs are never overwritten, and the
 ``SUCCESS`` event is written last, so a run that stops half way is never
 published.
-
-``compare_models`` is the study over the same series: back-test every model
-on the held-out days, cross-validate, test the models against each other and
-save the results.
 """
 
 from __future__ import annotations
@@ -103,7 +99,8 @@ def refresh_forecasts(spark: SparkSession, folder: str, h: int = 30) -> DataFram
                           f"{root}/classified")
     counts = clean.cleaning_counts(classified).first().asDict()
     cleaned = clean.add_features(classified.filter(F.col("reason").isNull()))
-    series = _written(spark, daily_price_series(cleaned), f"{root}/series", "route")
+    # Not partitioned by route: with many routes that would be one folder of small files per route.
+    series = _written(spark, daily_price_series(cleaned), f"{root}/series")
 
     generated = F.lit(started).cast("timestamp")
     new = three_model_forecasts(spark, series, root, h).withColumn("run_id", F.lit(run_id)) \

@@ -23,7 +23,8 @@ def measures_table(spark: SparkSession, folder: str) -> DataFrame:
 def daily_price_series(spark: SparkSession, folder: str) -> DataFrame:
     """Write the daily series table for later jobs and return it, read back."""
     out = new_work_dir(spark, "daily-series")
-    series_table(spark, folder).write.mode("overwrite").partitionBy("route").parquet(out)
+    # One file set, not a folder per route: the number of routes is unbounded.
+    series_table(spark, folder).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("route", "day", "price", "n_bookings", "filled")
 
 

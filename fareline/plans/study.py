@@ -24,7 +24,7 @@ from fareline.session import checkpoint_root, new_work_dir
 BASELINE = "Seasonal Naive"
 
 
-def test_predictions(spark: SparkSession, series: DataFrame) -> DataFrame:
+def held_out_predictions(spark: SparkSession, series: DataFrame) -> DataFrame:
     """Long table of test-day predictions: route, day, model, actual_price, predicted_price."""
     eligible = eligible_series(series, MIN_DAYS)
     holdout = M.holdout_forecast(eligible, 7).filter(F.col("split") == "test")
@@ -45,10 +45,10 @@ def compare_models(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     checkpoint_root(spark)
     root = new_work_dir(spark, "model-study")
     series = series_table(spark, folder)
-    series.write.mode("overwrite").partitionBy("route").parquet(f"{root}/series")
+    series.write.mode("overwrite").parquet(f"{root}/series")
     series = spark.read.parquet(f"{root}/series")
 
-    preds = test_predictions(spark, series)
+    preds = held_out_predictions(spark, series)
     preds.write.mode("overwrite").parquet(f"{root}/test-predictions")
     preds = spark.read.parquet(f"{root}/test-predictions")
     matched = preds.select(F.lit("study").alias("run_id"), "route", F.col("day").alias("departure_date"), "model",
