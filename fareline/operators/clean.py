@@ -100,11 +100,21 @@ def classify_bookings(raw: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason).drop("_first")
 
 
+def with_single_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Every row of ``df`` with the columns of the one-row aggregate ``row``.
+
+    An equi-join on a constant key with the single row broadcast: no shuffle of
+    ``df`` and no cross product.
+    """
+    one = "__one"
+    return df.withColumn(one, F.lit(1)).join(F.broadcast(row.withColumn(one, F.lit(1))), one).drop(one)
+
+
 def add_features(kept: DataFrame) -> DataFrame:
     """Derived columns of the feature table, from kept rows of ``classify_bookings``.
 
     ``days_since_start`` needs the earliest issue day of the whole table: a
-    one-row aggregate joined to every row by broadcast.
+    one-row aggregate attached to every row by a broadcast join.
     """
     issue = F.col("issue_date")
     dep = F.col("departure_date")
@@ -116,7 +126,7 @@ def add_features(kept: DataFrame) -> DataFrame:
             .withColumnRenamed("departure_ts", "departure_date")
             .drop("reason"))
     start = base.agg(F.min(F.to_date("issue_date")).alias("_start_day"))
-    feats = (base.crossJoin(F.broadcast(start))
+    feats = (with_single_row(base, start)
              .withColumn("price_per_pax", F.try_divide(F.col("revenue"), F.col("pax")))
              .withColumn("booking_category", C.booking_category(F.col("booking_window")))
              .withColumn("booking_month", F.month(issue))
@@ -176,7 +186,7 @@ def profile_table(df: DataFrame, ignore_for_duplicates: tuple[str, ...] = ("row_
     distinct = df.groupBy(*keys).count().agg(F.count(F.lit(1)).alias("__distinct"))
     stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', '{df.schema[c].dataType.simpleString()}', `__null_{i}`"
                       for i, c in enumerate(names))
-    long = counts.crossJoin(distinct).selectExpr(
+    long = with_single_row(counts, distinct).selectExpr(
         "__n", "__distinct", f"stack({len(names)}, {stack}) as (column_name, data_type, n_null)")
     return long.select(
         "column_name", "data_type",
