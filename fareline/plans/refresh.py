@@ -26,6 +26,9 @@ from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
 MODELS = ("ARIMA", "Sequence", "Smoothed Hybrid")
+# The classified bookings are written once, so the audit counts and the series do not each rerun the
+# duplicate check; only the columns those two need are written, not a copy of every booking column.
+CLASSIFIED_COLUMNS = ("route", "issue_ts", "departure_ts", "revenue_value", "pax_value", "booking_window", "reason")
 Z95 = 1.96
 
 RUN_LOG_SCHEMA = ("event_id long, run_id string, logged_at timestamp, status string, started_at timestamp, "
@@ -95,8 +98,8 @@ def refresh_forecasts(spark: SparkSession, folder: str, h: int = 30) -> DataFram
     _written(spark, _event(spark, next_event, run_id, "RUNNING", started, None, folder, None, None),
              f"{root}/run-log/batch=1")
 
-    classified = _written(spark, clean.classify_bookings(read_table(spark, folder, "bookings")),
-                          f"{root}/classified")
+    classified = _written(spark, clean.classify_bookings(read_table(spark, folder, "bookings"))
+                          .select(*CLASSIFIED_COLUMNS), f"{root}/classified")
     counts = clean.cleaning_counts(classified).first().asDict()
     cleaned = clean.add_features(classified.filter(F.col("reason").isNull()))
     # Not partitioned by route: with many routes that would be one folder of small files per route.
