@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
-from . import benchmark, licenses, lines, pieces, quality, shards, tokens, urls
+from . import benchmark, licenses, lines, overlap, pieces, quality, repeats, shards, tokens, urls
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,14 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark, verbatim or with exchanged values."""
     return benchmark.find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 13 words or more that an earlier one has."""
+    left = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate components: Jaccard similarity of at least 0.75 over sets of five words."""
+    return overlap.similar_documents(read_table(spark, folder, "documents"))

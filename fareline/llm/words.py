@@ -98,7 +98,7 @@ def per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[bounds])
 
 
-def slices(texts: pa.Array, lower: bool = False, separators: bytes = BLANKS) -> Iterator[tuple[int, Words]]:
+def slices(texts: pa.Array, lower: bool = False, separators: bytes = BLANKS, size: int = SLICE_BYTES) -> Iterator[tuple[int, Words]]:
     """The first row and the `Words` of each slice of a text column, in order. Null texts have no words."""
     texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
@@ -107,11 +107,16 @@ def slices(texts: pa.Array, lower: bool = False, separators: bytes = BLANKS) ->
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, Words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], lower, separators)
         first = last
 
 
+def whole(texts: pa.Array) -> Words:
+    """The `Words` of a text column that is small enough for one slice."""
+    return next((words for _, words in slices(texts, size=2**62)), Words(np.zeros(0, np.uint8), np.zeros(1, np.int64)))
+
+
 def word_hash(words: str) -> list[int]:
     """Hashes of the blank-separated words of a short string."""
     return next(slices(pa.array([words])))[1].hashes.tolist()
