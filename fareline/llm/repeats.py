@@ -3,7 +3,7 @@
 Blocks of documents, ordered by id, first tell hashed windows of words to buckets, which find the first block that has
 each window. That block confirms the passage: it sends the phrase itself to the blocks that repeat it. Each of these
 compiles the phrases it got into Aho-Corasick automata and streams all its documents through them. So a phrase travels
-only to where it recurs, and nothing is removed that the automaton has not found word for word.
+only to where it recurs, and nothing is removed that no automaton has found.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from .words import Words, covered, whole
 
 WINDOW = 13
 HASH_BYTES = 6  # behind the bits that name the bucket
-SHARD_WORDS = 300_000  # words of the phrases in one automaton
+SEED = 7  # words; two of them side by side leave no window of 13 without one
+SHARD_WORDS = 500_000  # words of the phrases in one automaton
+DIGITS = 3  # letters for each word
 
 
 class BlockWindows:
@@ -99,39 +101,72 @@ def repeated_phrases(docs: DataFrame, window: int, buckets: int) -> DataFrame:
 
 
 def _letters(words: Words, vocabulary: np.ndarray) -> str:
-    """A text of one letter for each word: its place in the vocabulary, or letter 0 for any other word."""
+    """A text of `DIGITS` letters for each word: its place in the vocabulary, or zeros for any other word.
+
+    An automaton's node looks through its children one by one, so the letters are digits of a small base.
+    """
+    base = max(40, int(np.ceil((len(vocabulary) + 1) ** (1 / DIGITS))))
     place = np.searchsorted(vocabulary, words.hashes)
-    known = vocabulary[np.minimum(place, len(vocabulary) - 1)] == words.hashes
-    letters = np.where(known, place + 1, 0).astype("<u4")
-    letters[letters >= 0xD800] += 0x800  # code points that are no letters
-    return letters.tobytes().decode("utf-32-le")
+    number = np.where(vocabulary[np.minimum(place, len(vocabulary) - 1)] == words.hashes, place + 1, 0)
+    return np.stack([number // base**i % base for i in range(DIGITS)], 1).astype(np.uint8).tobytes().decode("latin-1")
 
 
-def automata(phrases: list[bytes], owners: np.ndarray, window: int, shard_words: int) -> Iterator[tuple[ahocorasick.Automaton, np.ndarray]]:
-    """Automata of all windows of the phrases, with the smallest rank of a document that has one, and their vocabularies."""
-    order = np.argsort(-owners, kind="stable")  # a later entry replaces an earlier one: the smallest rank stays
+def automata(phrases: list[bytes], shard_words: int) -> Iterator[tuple[slice, Words, np.ndarray, ahocorasick.Automaton]]:
+    """Shards of the phrases, each with its words, their vocabulary and an automaton of its seeds.
+
+    Seeds are runs of `SEED` words, one behind the other from a phrase's start; each window of it has one inside.
+    """
+    sizes = np.cumsum([phrase.count(b" ") + phrase.count(b"\n") + 1 for phrase in phrases])
     first = 0
-    sizes = np.cumsum([phrases[i].count(b" ") + phrases[i].count(b"\n") + 1 for i in order.tolist()])
-    while first < len(order):
+    while first < len(phrases):
         last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + shard_words, "right")))
-        words = whole(pa.array([phrases[i] for i in order[first:last].tolist()], pa.binary()))
+        words = whole(pa.array(phrases[first:last], pa.binary()))
         vocabulary = np.unique(words.hashes)
-        letters, automaton = _letters(words, vocabulary), ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        _, at = words.ngrams(window)
-        for place, owner in zip(at.tolist(), owners[order[first:last]][words.rows()[at]].tolist()):
-            automaton.add_word(letters[place : place + window], owner)
+        letters, automaton = _letters(words, vocabulary), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for start, end in zip(words.bounds.tolist(), words.bounds[1:].tolist()):
+            for place in range(start, end - SEED + 1, SEED):
+                automaton.add_word(letters[DIGITS * place : DIGITS * (place + SEED)])
         automaton.make_automaton()
-        yield automaton, vocabulary
+        yield slice(first, last), words, vocabulary, automaton
         first = last
 
 
+def occurrences(own: BlockWindows, phrases: list[bytes], owners: np.ndarray, window: int, shard_words: int) -> np.ndarray:
+    """First words of the windows that a phrase of a smaller rank has.
+
+    The automaton finds the seeds in all documents; the windows around each are then compared with the phrases'.
+    """
+    found, ranks = [np.zeros(0, np.int64)], own.rank[own.words.rows()]
+    for part, words, vocabulary, automaton in automata(phrases, shard_words):
+        letters, ends = _letters(own.words, vocabulary), []
+        for first, last in zip(own.words.bounds.tolist(), own.words.bounds[1:].tolist()):
+            ends += [DIGITS * first + end + 1 for end, _ in automaton.iter(letters[DIGITS * first : DIGITS * last])]
+        ends = np.array(ends, np.int64)
+        seeds = ends[ends % DIGITS == 0] // DIGITS - SEED
+        around = np.zeros(len(ranks), bool)
+        for step in range(window - SEED + 1):
+            around[np.maximum(seeds - step, 0)] = True
+        near = np.flatnonzero(around[own.at])
+        hashes, at = words.ngrams(window)
+        rank = owners[part][words.rows()[at]]
+        order = np.lexsort((rank, hashes))
+        hashes, firsts = np.unique(hashes[order], return_index=True)
+        if len(hashes):
+            place = np.minimum(np.searchsorted(hashes, own.hashes[near]), len(hashes) - 1)
+            near = near[(hashes[place] == own.hashes[near]) & (rank[order][firsts][place] < ranks[own.at[near]])]
+            found.append(own.at[near])
+    return np.unique(np.concatenate(found))
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = SHARD_WORDS) -> DataFrame:
     """`doc_id`, `n_words`, `n_removed` and `text`, the words that are left, joined by single blanks.
 
     A word goes when it lies in a run of `window` words that also stands in a document with a smaller id, judged on the
-    texts as they came. Rows that repeat an id don't take from each other. A null text has no words; null ids count as
+    texts as they came. `window` is at least 13. Rows that repeat an id don't take from each other. A null text has no words; null ids count as
     the largest and are given back as null.
     """
+    if window < 2 * SEED - 1:
+        raise ValueError(f"a window of {window} words can lie between two seeds of {SEED}")
     blocks, buckets = spread(docs.sparkSession)
     dealt = blocks_by_id(docs.select("doc_id", "text"), blocks).select(filled_id().alias("doc"), "text", "block")
 
@@ -143,12 +178,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = SHA
         smallest = ranks[own.first][np.searchsorted(own.distinct, own.hashes)]
         repeated = np.unique(own.hashes[ranks > smallest])
         local, owners = own.phrases(own.first[np.searchsorted(own.distinct, repeated)], window)
-        found = [np.zeros(0, np.int64)]
-        for automaton, vocabulary in automata(phrases + local, np.append(np.full(len(phrases), -1), owners), window, shard_words):
-            letters = _letters(own.words, vocabulary)
-            for first, last, rank in zip(own.words.bounds.tolist(), own.words.bounds[1:].tolist(), own.rank.tolist()):
-                found.append(np.array([end for end, owner in automaton.iter(letters[first:last]) if owner < rank], np.int64) + (first + 1 - window))
-        kept = ~covered(np.unique(np.concatenate(found)), window, len(rows))
+        repeats = occurrences(own, phrases + local, np.append(np.full(len(phrases), -1), owners), window, shard_words)
+        kept = ~covered(repeats, window, len(rows))
         texts, removed = [], []
         for text, first, last in zip(own.texts, own.words.bounds.tolist(), own.words.bounds[1:].tolist()):
             words, stay = (text.as_py() or "").encode().split(), kept[first:last]

@@ -61,7 +61,7 @@ def test_product_links_as_all_pairs_do():
         assert linked([s.astype(np.uint64) for s in sets]).tolist() == components([set(s.tolist()) for s in sets])
 
 
-@pytest.mark.parametrize("shard_words", [300_000, 100])
+@pytest.mark.parametrize("shard_words", [500_000, 100])
 def test_repeated_passages_go_but_for_the_first(spark, shard_words):
     rng = __import__("random").Random(9)
     passage = sentence(rng, 40)
