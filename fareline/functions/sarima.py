@@ -21,7 +21,6 @@ import numpy as np
 from fareline.functions import stats
 
 MAX_P, MAX_Q, MAX_SP, MAX_SQ = 5, 5, 2, 2
-MAX_MODELS = 94
 # Seasonal strength above which one seasonal difference is taken.
 SEASONAL_STRENGTH = 0.64
 
@@ -122,8 +121,8 @@ def fit_candidate(w: np.ndarray, e: np.ndarray, start: int, p: int, q: int, sp:
             "sigma2": sigma2, "aic": rows * math.log(sigma2) + 2.0 * (k + 1), "rows": rows, "_resid": resid}
 
 
-def select_order(y: np.ndarray, m: int = 7, max_models: int = MAX_MODELS) -> dict | None:
-    """Stepwise AIC search; returns the best fit with d, D, the model count and the differenced data."""
+def select_order(y: np.ndarray, m: int = 7) -> dict | None:
+    """Stepwise AIC search until no neighbour is better; returns the best fit with d, D, the model count and the differenced data."""
     y = np.asarray(y, dtype=float)
     if len(y) < 3 * m + 10 or not np.all(np.isfinite(y)):
         return None
@@ -140,7 +139,7 @@ def select_order(y: np.ndarray, m: int = 7, max_models: int = MAX_MODELS) -> dic
 
     def fit(p, q, sp, sq, c):
         key = (p, q, sp, sq, c)
-        if key not in tried and len(tried) < max_models:
+        if key not in tried:
             tried[key] = fit_candidate(w, e, start, p, q, sp, sq, m, c)
         return tried.get(key)
 
@@ -153,7 +152,7 @@ def select_order(y: np.ndarray, m: int = 7, max_models: int = MAX_MODELS) -> dic
     if best is None:
         return None
     improved = True
-    while improved and len(tried) < max_models:
+    while improved:
         improved = False
         b = best
         moves = []

@@ -138,7 +138,7 @@ def cross_validate_windows(folds: DataFrame, k: int, fit_model, n: int = 30) ->
             F.sqrt(F.avg(e * e)).alias("rmse"),
             (100.0 * F.avg(F.abs(e) / F.greatest(F.abs(F.col("price")), F.lit(EPSILON)))).alias("mape")))
     scores = reduce(DataFrame.unionByName, parts)
-    n_train = windows.filter(F.col("role") == "train").groupBy("route", "fold").agg(
+    n_train = folds.filter(F.col("role") == "train").groupBy("route", "fold").agg(
         F.count(F.lit(1)).cast("int").alias("n_train"))
     out = scores.join(n_train, ["route", "fold"], "inner").filter(F.col("n_train") > n)
     return out.select("route", F.col("fold").cast("int"), F.lit("Sequence").alias("model"), "n_train", "n_test",

@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from fareline.functions import models, sarima, stats
+from fareline.operators.forecasters import last_period
 from fareline.sources import price_lists as S
 from fareline.sources.tables import read_table
 
@@ -66,6 +67,9 @@ MODEL_FORECAST_SCHEMA = ("list_id long, model string, step int, date date, price
                          "upper double, detail string")
 
 
+FALLBACK = "fallback: last season repeated"
+
+
 def _request_forecasts(row) -> list[dict]:
     """Seasonal ARIMA, Holt-Winters and the smoothed hybrid for one request's prices."""
     y = np.asarray(row["_prices"], dtype=float)
@@ -91,15 +95,20 @@ def _request_forecasts(row) -> list[dict]:
         emit("seasonal_arima", base, sigma, sarima.order_label(fit))
         level, alpha = models.simple_smoothing_level(fit["_resid"])
         emit("smoothed_hybrid", np.maximum(base + level, 0.0), sigma, f"alpha={alpha:.2f}")
+    else:
+        for model in ("seasonal_arima", "smoothed_hybrid"):
+            emit(model, last_period(y, m, h), float(np.std(y)), FALLBACK)
     hw = models.fit_holt_winters(y, m, h)
     if hw is not None:
         values, a, b, g, sse = hw
         emit("holt_winters", values, float(np.sqrt(sse / len(y))), f"alpha={a:.3f},beta={b:.3f},gamma={g:.3f}")
+    else:
+        emit("holt_winters", last_period(y, m, h), float(np.std(y)), FALLBACK)
     return out
 
 
 def model_forecasts_requests(requests: DataFrame, partitions: int) -> DataFrame:
-    """Fitted-model forecasts of every valid request; a request too short for a model gets no rows for it.
+    """Fitted-model forecasts of every valid request; one too short for a model repeats its last season.
 
     Each request is independent, so the rows are spread round-robin over
     ``partitions`` tasks (one small shuffle of the request rows) and fitted

@@ -25,7 +25,8 @@ from fareline.plans.models import MIN_DAYS
 from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
-MODELS = ("ARIMA", "Sequence", "Smoothed Hybrid")
+# The names by which the reports find the models: ARIMA, the window regressor, and ARIMA with its smoothed residuals.
+MODELS = ("ARIMA", "Standalone LSTM", "ARIMA-LSTM Hybrid")
 # The classified bookings are written once, so the audit counts and the series do not each rerun the
 # duplicate check; only the columns those two need are written, not a copy of every booking column.
 CLASSIFIED_COLUMNS = ("route", "issue_ts", "departure_ts", "revenue_value", "pax_value", "booking_window", "reason")
@@ -61,7 +62,8 @@ def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, h:
         fallback.select("route", "forecast_date", "horizon_day", "predicted_price",
                         ((F.col("upper_ci_95") - F.col("predicted_price")) / Z95).alias("sigma")))
     sigma = arima.groupBy("route").agg(F.first("sigma").alias("sigma"))
-    hybrid = M.smoothed_hybrid(fits).select("route", "forecast_date", "horizon_day", "predicted_price")
+    hybrid = M.smoothed_hybrid(fits).select("route", "forecast_date", "horizon_day", "predicted_price").unionByName(
+        fallback.select("route", "forecast_date", "horizon_day", "predicted_price"))
 
     windows = Q.scaled_windows(series)
     model = Q.train(windows)
@@ -91,13 +93,24 @@ def refresh_forecasts(spark: SparkSession, folder: str, h: int = 30) -> DataFram
     checkpoint_root(spark)
     run_id = f"refresh-{uuid.uuid4().hex}"
     root = new_work_dir(spark, run_id)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     log = read_table(spark, folder, "run_log")
     next_event = log.agg(F.coalesce(F.max("event_id"), F.lit(0))).first()[0] + 1
     # The RUNNING event goes first, as a batch of its own, so an interrupted run is visible as one.
     _written(spark, _event(spark, next_event, run_id, "RUNNING", started, None, folder, None, None),
              f"{root}/run-log/batch=1")
 
+    try:
+        return _publish(spark, folder, h, run_id, root, started, log, next_event)
+    except Exception as error:
+        _written(spark, _event(spark, next_event + 1, run_id, "FAILED", started, dt.datetime.now(dt.timezone.utc), folder, None, str(error)),
+                 f"{root}/run-log/batch=2")
+        raise
+
+
+def _publish(spark: SparkSession, folder: str, h: int, run_id: str, root: str, started: dt.datetime, log: DataFrame,
+             next_event: int) -> DataFrame:
+    """Forecast, score and store one run that has begun, and log its success."""
     classified = _written(spark, clean.classify_bookings(read_table(spark, folder, "bookings"))
                           .select(*CLASSIFIED_COLUMNS), f"{root}/classified")
     counts = clean.cleaning_counts(classified).first().asDict()
@@ -125,7 +138,7 @@ def refresh_forecasts(spark: SparkSession, folder: str, h: int = 30) -> DataFram
     metric_store = _written(spark, store.upsert(store.merge_metric_writes(read_table(spark, folder, "metric_rows")),
                                                 metrics, store.METRIC_KEY), f"{root}/metric-store", "run_id")
 
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    finished = dt.datetime.now(dt.timezone.utc)
     _written(spark, _event(spark, next_event + 1, run_id, "SUCCESS", started, finished, folder, counts, None),
              f"{root}/run-log/batch=2")
     run_log = spark.read.parquet(f"{root}/run-log").drop("batch").unionByName(log)

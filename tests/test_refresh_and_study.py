@@ -66,7 +66,9 @@ def test_price_list_models_forecast_each_valid_request(spark):
     assert arima["price"].tolist() == pytest.approx(sarima.forecast(np.round(long, 2), fit, 14).tolist())
     assert arima["date"].iloc[0] == dt.date(2024, 1, 1) + dt.timedelta(days=120)
     assert 3 not in set(got["list_id"])
-    assert set(got.loc[got["list_id"] == 2, "model"]) <= {"holt_winters"}
+    short = got[(got["list_id"] == 2) & (got["model"] == "seasonal_arima")].sort_values("step")
+    assert sorted(got.loc[got["list_id"] == 2, "model"].unique()) == sorted(one["model"].unique())
+    assert short["price"].tolist() == [15, 16, 17, 18, 19] and short["detail"].str.startswith("fallback").all()
 
 
 def test_refresh_publishes_a_complete_run(spark, sf0001):

@@ -73,7 +73,6 @@ def test_order_job_marks_short_series(spark):
     got = {r["route"]: r for r in M.select_arima_order(df, 7).collect()}
     assert got["SHORT"]["status"] == "too_short" and got["SHORT"]["arima_order"] is None
     assert got["LONG"]["status"] == "ok" and got["LONG"]["n_obs"] == 200
-    assert got["LONG"]["n_models"] <= sarima.MAX_MODELS
 
 
 def test_holdout_covers_validation_and_test_days(spark):
@@ -96,3 +95,17 @@ def test_order_job_on_real_series(spark, sf0001):
     got = models.select_arima_order(spark, sf0001)
     assert got.filter(F.col("status") == "ok").count() > 0
     assert got.groupBy("route").count().filter("count > 1").count() == 0
+
+
+def test_results_can_be_written_and_short_series_fall_back(spark, tmp_path):
+    df = _series(spark, {"LONG": _weekly(200), "SHORT": _weekly(20), "TINY": _weekly(3)})
+    jobs = {"order": M.select_arima_order(df, 7), "holdout": M.holdout_forecast(df, 7), "smooth": M.holt_winters(df)}
+    read = {}
+    for name, job in jobs.items():
+        job.write.parquet(str(tmp_path / name))
+        read[name] = spark.read.parquet(str(tmp_path / name))
+        assert {r.route for r in read[name].select("route").distinct().collect()} == {"LONG", "SHORT", "TINY"}
+    short = read["holdout"].filter("route = 'SHORT'").collect()
+    assert len(short) == 6 and all(r.status == "fallback" and r.predicted_price == r.naive_price for r in short)
+    tiny = read["smooth"].filter("route = 'TINY'").orderBy("horizon_day").collect()
+    assert [r.predicted_price for r in tiny[:6]] == pytest.approx([*_weekly(3)] * 2) and tiny[0].status == "fallback"
