@@ -97,3 +97,15 @@ def test_study_scores_every_model_on_the_same_days(spark, sf0001):
     assert tested.filter((F.col("model") == study.BASELINE) & (F.col("gain_over_naive_pct") != 0)).count() == 0
     assert got.filter(F.col("cv_folds").isNotNull()).count() > 0
     assert got.groupBy("route", "model").count().filter("count > 1").count() == 0
+
+
+def test_a_refresh_that_breaks_off_is_logged_as_failed(spark, sf0001, tmp_path, monkeypatch):
+    def broken(*args):
+        raise RuntimeError("no bookings today")
+
+    monkeypatch.setattr(refresh, "new_work_dir", lambda *args: str(tmp_path))
+    monkeypatch.setattr(refresh, "_publish", broken)
+    with pytest.raises(RuntimeError, match="no bookings"):
+        refresh.refresh_forecasts(spark, sf0001)
+    events = spark.read.parquet(str(tmp_path / "run-log")).orderBy("event_id").collect()
+    assert [e.status for e in events] == ["RUNNING", "FAILED"] and events[1].error_message == "no bookings today"
