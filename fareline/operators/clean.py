@@ -23,7 +23,7 @@ COLUMN_ALIASES = {
     "route": ["route", "Route", "Flight-Flight pair"],
 }
 REQUIRED = ("issue_date", "departure_date", "revenue", "pax")
-REASONS = ("duplicate", "missing", "bad_pax", "bad_revenue", "negative_window")
+REASONS = ("missing", "bad_pax", "bad_revenue", "negative_window")
 
 # Columns of the published feature table.
 FEATURE_TABLE_COLUMNS = [
@@ -69,35 +69,33 @@ def _as_double(df: DataFrame, name: str):
     return C.null_if_nan(c.cast("double"))
 
 
-def classify_bookings(raw: DataFrame) -> DataFrame:
-    """Every raw row with parsed values and its drop reason (null when kept).
-
-    Duplicates are found by grouping on every column but ``row_id``; the partial
-    aggregation collapses copies before the shuffle, so a key with many copies
-    cannot overload one task.  The flag returns by an equi-join on the unique
-    ``row_id``.
-    """
-    df = resolve_booking_columns(raw)
-    others = [c for c in df.columns if c != "row_id"]
-    firsts = (df.groupBy(*others).agg(F.min("row_id").alias("row_id"))
-              .select("row_id", F.lit(True).alias("_first")))
-    flagged = df.join(firsts, "row_id", "left")
-    issue = F.col("issue_date").cast("timestamp_ntz")
-    departure = F.col("departure_date").cast("timestamp_ntz")
-    out = (flagged
-           .withColumn("issue_ts", issue)
-           .withColumn("departure_ts", departure)
-           .withColumn("revenue_value", _as_double(flagged, "revenue"))
-           .withColumn("pax_value", _as_double(flagged, "pax"))
+def with_reason(bookings: DataFrame) -> DataFrame:
+    """Parsed values of each row and the first value rule it breaks (null when none)."""
+    out = (bookings
+           .withColumn("issue_ts", F.col("issue_date").cast("timestamp_ntz"))
+           .withColumn("departure_ts", F.col("departure_date").cast("timestamp_ntz"))
+           .withColumn("revenue_value", _as_double(bookings, "revenue"))
+           .withColumn("pax_value", _as_double(bookings, "pax"))
            .withColumn("booking_window", C.lead_days(F.col("issue_ts"), F.col("departure_ts"))))
     missing = (F.col("issue_ts").isNull() | F.col("departure_ts").isNull()
                | F.col("revenue_value").isNull() | F.col("pax_value").isNull())
-    reason = (F.when(F.col("_first").isNull(), "duplicate")
-              .when(missing, "missing")
+    reason = (F.when(missing, "missing")
               .when(F.col("pax_value") <= 0, "bad_pax")
               .when(F.col("revenue_value") < 0, "bad_revenue")
               .when(F.col("booking_window") < 0, "negative_window"))
-    return out.withColumn("reason", reason).drop("_first")
+    return out.withColumn("reason", reason)
+
+
+def classify_bookings(raw: DataFrame) -> DataFrame:
+    """Every distinct booking with parsed values, its drop reason (null when kept) and its number of ``copies``.
+
+    Grouping on every column but ``row_id`` finds the duplicates and already holds all values of the row that stays,
+    the copy with the lowest ``row_id``, so the raw table is read once. The partial aggregation collapses copies
+    before the shuffle: a booking with many copies cannot overload one task.
+    """
+    df = resolve_booking_columns(raw)
+    others = [c for c in df.columns if c != "row_id"]
+    return with_reason(df.groupBy(*others).agg(F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("copies")))
 
 
 def with_single_row(df: DataFrame, row: DataFrame) -> DataFrame:
@@ -110,23 +108,16 @@ def with_single_row(df: DataFrame, row: DataFrame) -> DataFrame:
     return df.withColumn(one, F.lit(1)).join(F.broadcast(row.withColumn(one, F.lit(1))), one).drop(one)
 
 
-def add_features(kept: DataFrame) -> DataFrame:
-    """Derived columns of the feature table, from kept rows of ``classify_bookings``.
-
-    ``days_since_start`` needs the earliest issue day of the whole table: a
-    one-row aggregate attached to every row by a broadcast join.
-    """
+def add_features(classified: DataFrame) -> DataFrame:
+    """Derived columns of the feature table, from rows of ``classify_bookings``."""
     issue = F.col("issue_date")
     dep = F.col("departure_date")
-    base = (kept
-            .drop("revenue", "pax", "issue_date", "departure_date")
-            .withColumnRenamed("revenue_value", "revenue")
-            .withColumnRenamed("pax_value", "pax")
-            .withColumnRenamed("issue_ts", "issue_date")
-            .withColumnRenamed("departure_ts", "departure_date")
-            .drop("reason"))
-    start = base.agg(F.min(F.to_date("issue_date")).alias("_start_day"))
-    feats = (with_single_row(base, start)
+    feats = (classified
+             .drop("revenue", "pax", "issue_date", "departure_date")
+             .withColumnRenamed("revenue_value", "revenue")
+             .withColumnRenamed("pax_value", "pax")
+             .withColumnRenamed("issue_ts", "issue_date")
+             .withColumnRenamed("departure_ts", "departure_date")
              .withColumn("price_per_pax", F.try_divide(F.col("revenue"), F.col("pax")))
              .withColumn("booking_category", C.booking_category(F.col("booking_window")))
              .withColumn("booking_month", F.month(issue))
@@ -139,10 +130,7 @@ def add_features(kept: DataFrame) -> DataFrame:
              .withColumn("departure_year", F.year(dep))
              .withColumn("is_weekend_departure", C.is_weekend(dep))
              .withColumn("is_high_season", C.is_high_season(F.month(dep)))
-             .withColumn("days_since_start",
-                         F.datediff(F.to_date(issue), F.col("_start_day")).cast("int"))
-             .withColumn("booking_window_log", C.log_window(F.col("booking_window")))
-             .drop("_start_day"))
+             .withColumn("booking_window_log", C.log_window(F.col("booking_window"))))
     for name, source, period in (("booking_month", "booking_month", 12),
                                  ("booking_day_of_week", "booking_day_of_week", 7),
                                  ("departure_month", "departure_month", 12),
@@ -152,21 +140,39 @@ def add_features(kept: DataFrame) -> DataFrame:
     return feats
 
 
+def with_days_since_start(features: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the days from the earliest kept issue day of ``raw`` to each row's.
+
+    Copies share their issue day, so the earliest one needs no duplicate check: a scan of four columns gives one row,
+    which a broadcast join attaches to all.
+    """
+    kept = with_reason(resolve_booking_columns(raw)).filter(F.col("reason").isNull())
+    start = kept.agg(F.min(F.to_date("issue_ts")).alias("_start_day"))
+    days = F.datediff(F.to_date("issue_date"), F.col("_start_day")).cast("int")
+    return with_single_row(features, start).withColumn("days_since_start", days).drop("_start_day")
+
+
 def clean_bookings(raw: DataFrame) -> DataFrame:
-    """Kept bookings with every derived feature column (pass-through columns kept)."""
+    """Kept bookings with the derived feature columns (pass-through columns kept), but for ``days_since_start``."""
     classified = classify_bookings(raw)
-    return add_features(classified.filter(F.col("reason").isNull()))
+    return add_features(classified.filter(F.col("reason").isNull())).drop("reason", "copies")
 
 
-def rejects(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNotNull()).select("row_id", "reason")
+def rejects(raw: DataFrame, classified: DataFrame) -> DataFrame:
+    """Rows of ``raw`` that are copies of an earlier one, or whose values break a rule.
+
+    Only row ids are compared with the raw table.
+    """
+    copies = raw.select("row_id").join(classified.select("row_id"), "row_id", "left_anti")
+    return (classified.filter(F.col("reason").isNotNull()).select("row_id", "reason")
+            .unionByName(copies.withColumn("reason", F.lit("duplicate"))))
 
 
 def cleaning_counts(classified: DataFrame) -> DataFrame:
     """One audit row: rows read, dropped per rule, kept and distinct kept routes."""
-    aggs = [F.count(F.lit(1)).alias("n_read")]
-    for r in REASONS:
-        aggs.append(F.count_if(F.col("reason") == r).alias(f"n_{r}"))
+    aggs = [F.coalesce(F.sum("copies"), F.lit(0)).alias("n_read"),
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("n_duplicate")]
+    aggs += [F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in REASONS]
     aggs.append(F.count_if(F.col("reason").isNull()).alias("n_kept"))
     aggs.append(F.count_distinct(F.when(F.col("reason").isNull(), F.col("route"))).alias("n_routes"))
     return classified.agg(*aggs)

@@ -14,7 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from fareline.functions import stats
-from fareline.functions.columns import season_label, window_band
+from fareline.functions.columns import null_if_nan, season_label, window_band
 
 # Smallest positive double step: the floor under |actual| in percentage errors.
 EPSILON = 2.220446049250313e-16
@@ -30,6 +30,25 @@ def match_actuals(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
                     "booking_window", (F.col("actual_price") - F.col("predicted_price")).alias("error"))
 
 
+def interval_calibration(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per model and days ahead, the shares of actuals inside, below and above the forecast's bounds.
+
+    Forecasts without a price or either bound are left out. ``bias`` is the mean of actual minus predicted price.
+    """
+    priced = forecasts.select("route", F.col("forecast_date").alias("departure_date"), "model", "horizon_day",
+                              *[null_if_nan(F.col(c)).alias(c) for c in ("predicted_price", "lower_ci_95", "upper_ci_95")])
+    pairs = priced.dropna().join(actuals.select("route", "departure_date", "actual_price"), ["route", "departure_date"])
+    actual, low, high = F.col("actual_price"), F.col("lower_ci_95"), F.col("upper_ci_95")
+
+    def share(condition: Column) -> Column:
+        return F.count_if(condition) * 100.0 / F.count(F.lit(1))
+
+    return pairs.groupBy("model", "horizon_day").agg(
+        F.count(F.lit(1)).alias("n_obs"), share((actual >= low) & (actual <= high)).alias("covered_pct"),
+        share(actual < low).alias("below_pct"), share(actual > high).alias("above_pct"),
+        F.avg(high - low).alias("mean_width"), F.avg(actual - F.col("predicted_price")).alias("bias"))
+
+
 def metric_columns(actual: Column, predicted: Column, min_rows: int = 2) -> list[Column]:
     """MAE, RMSE, MAPE (percent), R-squared and n as aggregate expressions.
 

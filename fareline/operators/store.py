@@ -130,6 +130,11 @@ def latest_successful_run(status: DataFrame) -> DataFrame:
             .orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1))
 
 
-def rows_of_run(rows: DataFrame, run: DataFrame) -> DataFrame:
-    """Rows of the one selected run; the run side is a single row, so it is broadcast."""
-    return rows.join(F.broadcast(run.select("run_id")), "run_id", "left_semi")
+def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of the selected runs; Spark broadcasts the run ids when they are few."""
+    return rows.join(runs.select("run_id"), "run_id", "left_semi")
+
+
+def write_by_run(rows: DataFrame, path: str) -> None:
+    """Write a store with a folder for each run, of few files: small runs share a task, and a large one is split."""
+    rows.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(path)

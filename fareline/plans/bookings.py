@@ -28,25 +28,23 @@ def cleaned_bookings(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw extracts and write the feature table, the rejects and the counts.
 
-    The classified rows are written once (one scan and one shuffle of the raw
-    table); the feature table, rejects and audit counts are then derived from
-    that written table, which also cuts the lineage.  Returns the written
-    feature table.
+    The distinct bookings are written once, with their features and apart by whether they are kept; the folder
+    ``kept=true`` is the feature table. The rejects and the audit counts then read a few of its columns.
     """
     out = new_work_dir(spark, "ingest")
-    classified = clean.classify_bookings(raw_bookings(spark, folder))
-    classified.write.mode("overwrite").parquet(f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
-    features = clean.add_features(stored.filter(F.col("reason").isNull()))
-    features.write.mode("overwrite").parquet(f"{out}/features")
-    clean.rejects(stored).write.mode("overwrite").parquet(f"{out}/rejects")
-    clean.cleaning_counts(stored).write.mode("overwrite").parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/features").select(*clean.FEATURE_TABLE_COLUMNS)
+    raw = raw_bookings(spark, folder)
+    features = clean.with_days_since_start(clean.add_features(clean.classify_bookings(raw)), raw)
+    features.withColumn("kept", F.col("reason").isNull()).write.partitionBy("kept").parquet(f"{out}/bookings")
+    stored = spark.read.parquet(f"{out}/bookings")
+    clean.rejects(raw, stored).write.parquet(f"{out}/rejects")
+    clean.cleaning_counts(stored).write.parquet(f"{out}/counts")
+    return stored.filter("kept = 'true'").select(*clean.FEATURE_TABLE_COLUMNS)
 
 
 def booking_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every dropped raw row with the first cleaning rule it breaks."""
-    return clean.rejects(clean.classify_bookings(raw_bookings(spark, folder)))
+    raw = raw_bookings(spark, folder)
+    return clean.rejects(raw, clean.classify_bookings(raw))
 
 
 def cleaning_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import evaluation as E
-from fareline.operators import store
 from fareline.plans.bookings import CLEANED_BOOKINGS_CTE, cleaned_bookings
 from fareline.plans.stores import (ACTUALS_CTE, MERGED_FORECASTS_CTE, RUN_STATUS_CTE, actuals_store,
                                    forecast_store, latest_run, successful_runs)
@@ -13,7 +12,7 @@ from fareline.plans.stores import (ACTUALS_CTE, MERGED_FORECASTS_CTE, RUN_STATUS
 
 def matched(spark: SparkSession, folder: str) -> DataFrame:
     """Actuals paired with the merged forecasts of every successful run."""
-    forecasts = forecast_store(spark, folder).join(successful_runs(spark, folder), "run_id", "left_semi")
+    forecasts = forecast_store(spark, folder, successful_runs(spark, folder))
     return E.match_actuals(actuals_store(spark, folder), forecasts)
 
 
@@ -21,6 +20,12 @@ def match_actuals(spark: SparkSession, folder: str) -> DataFrame:
     return matched(spark, folder)
 
 
+def interval_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the stored 95% bounds hold what they promise, per model and days ahead."""
+    forecasts = forecast_store(spark, folder, successful_runs(spark, folder))
+    return E.interval_calibration(actuals_store(spark, folder), forecasts)
+
+
 def error_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return E.error_metrics(matched(spark, folder))
 
@@ -42,7 +47,7 @@ def diebold_mariano(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_forecast_error(spark: SparkSession, folder: str, max_days: int = 3) -> DataFrame:
-    latest = store.rows_of_run(forecast_store(spark, folder), latest_run(spark, folder))
+    latest = forecast_store(spark, folder, latest_run(spark, folder))
     return E.nearest_forecast(actuals_store(spark, folder), latest, max_days)
 
 
@@ -72,6 +77,18 @@ METRICS_SELECT = """
 
 MATCH_ACTUALS_SQL = "WITH" + MATCHED_CTE + " SELECT * FROM matched"
 
+INTERVAL_CALIBRATION_SQL = "WITH" + MATCHED_CTE + """,
+bounded AS (
+  SELECT f.model, f.horizon_day, m.actual_price AS y, f.predicted_price AS p, f.lower_ci_95 AS lo, f.upper_ci_95 AS hi
+  FROM fmerged f JOIN matched m ON f.run_id = m.run_id AND f.route = m.route AND f.model = m.model
+    AND f.forecast_date = m.departure_date
+  WHERE f.predicted_price IS NOT NULL AND NOT isnan(coalesce(f.lower_ci_95, 'nan')) AND NOT isnan(coalesce(f.upper_ci_95, 'nan'))
+)
+SELECT model, horizon_day, count(*) AS n_obs, 100.0 * count(*) FILTER (WHERE y BETWEEN lo AND hi) / count(*) AS covered_pct,
+  100.0 * count(*) FILTER (WHERE y < lo) / count(*) AS below_pct, 100.0 * count(*) FILTER (WHERE y > hi) / count(*) AS above_pct,
+  avg(hi - lo) AS mean_width, avg(y - p) AS bias
+FROM bounded GROUP BY ALL"""
+
 ERROR_METRICS_SQL = "WITH" + MATCHED_CTE + """
 SELECT run_id, route, model,""" + METRICS_SELECT + """
 FROM scored GROUP BY run_id, route, model"""

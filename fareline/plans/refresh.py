@@ -29,7 +29,7 @@ from fareline.sources.tables import read_table
 MODELS = ("ARIMA", "Standalone LSTM", "ARIMA-LSTM Hybrid")
 # The classified bookings are written once, so the audit counts and the series do not each rerun the
 # duplicate check; only the columns those two need are written, not a copy of every booking column.
-CLASSIFIED_COLUMNS = ("route", "issue_ts", "departure_ts", "revenue_value", "pax_value", "booking_window", "reason")
+CLASSIFIED_COLUMNS = ("route", "issue_ts", "departure_ts", "revenue_value", "pax_value", "booking_window", "reason", "copies")
 Z95 = 1.96
 
 RUN_LOG_SCHEMA = ("event_id long, run_id string, logged_at timestamp, status string, started_at timestamp, "

@@ -1,8 +1,7 @@
 """Report jobs over the stores: the latest run's forecasts and metrics, and the actuals.
 
-The latest successful run is one row, so restricting a store to it is a
-broadcast semi-join; with the stores partitioned by ``run_id`` the filter also
-prunes partitions.
+The latest successful run is one row, so restricting a store's writes to it is a
+broadcast semi-join, and only that run's writes are shuffled and merged.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import null_if_nan, window_band
-from fareline.operators import store
 from fareline.plans.stores import (ACTUALS_CTE, MERGED_FORECASTS_CTE, MERGED_METRICS_CTE,
                                    RUN_STATUS_CTE, actuals_store, forecast_store, latest_run,
                                    metric_store)
@@ -27,13 +25,13 @@ TIER_CUTS = [(5.0, "Excellent"), (10.0, "Good"), (20.0, "Fair")]
 
 def latest_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:
     """Merged forecast points of the latest successful run within the horizon."""
-    rows = store.rows_of_run(forecast_store(spark, folder), latest_run(spark, folder))
+    rows = forecast_store(spark, folder, latest_run(spark, folder))
     return rows.filter(F.col("horizon_day") <= horizon).select(
         "route", "model", "forecast_date", "horizon_day", "predicted_price", "lower_ci_95", "upper_ci_95")
 
 
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    rows = store.rows_of_run(metric_store(spark, folder), latest_run(spark, folder))
+    rows = metric_store(spark, folder, latest_run(spark, folder))
     return rows.select("route", "segment", "segment_type", "model", "mae", "rmse", "mape", "r2", "n_obs")
 
 

@@ -16,12 +16,16 @@ from fareline.sources.tables import read_table
 
 
 # Lazily planned stores that the reports read ------------------------------------
-def forecast_store(spark: SparkSession, folder: str) -> DataFrame:
-    return store.merge_forecast_writes(read_table(spark, folder, "forecast_rows"))
+def forecast_store(spark: SparkSession, folder: str, runs: DataFrame | None = None) -> DataFrame:
+    """Merged forecast writes of all runs or of some; the run is part of the key, so others are left out unmerged."""
+    writes = read_table(spark, folder, "forecast_rows")
+    return store.merge_forecast_writes(store.rows_of_runs(writes, runs) if runs is not None else writes)
 
 
-def metric_store(spark: SparkSession, folder: str) -> DataFrame:
-    return store.merge_metric_writes(read_table(spark, folder, "metric_rows"))
+def metric_store(spark: SparkSession, folder: str, runs: DataFrame | None = None) -> DataFrame:
+    """Merged metric writes of all runs or of some."""
+    writes = read_table(spark, folder, "metric_rows")
+    return store.merge_metric_writes(store.rows_of_runs(writes, runs) if runs is not None else writes)
 
 
 def actuals_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,15 +48,14 @@ def successful_runs(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all forecast writes (last write wins) and rewrite the store by run partition."""
     out = new_work_dir(spark, "forecast-store")
-    merged = forecast_store(spark, folder)
-    merged.write.mode("overwrite").partitionBy("run_id").parquet(out)
+    store.write_by_run(forecast_store(spark, folder), out)
     return spark.read.parquet(out).select(*store.FORECAST_COLUMNS)
 
 
 def upsert_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all metric writes (last write wins) and rewrite the metric store."""
     out = new_work_dir(spark, "metric-store")
-    metric_store(spark, folder).write.mode("overwrite").partitionBy("run_id").parquet(out)
+    store.write_by_run(metric_store(spark, folder), out)
     return spark.read.parquet(out).select(*store.METRIC_COLUMNS)
 
 
@@ -89,7 +92,7 @@ EXPORT_SCHEMA = T.StructType([
 def export_forecast_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the latest successful run's merged forecasts as headed CSV; return them read back."""
     out = new_work_dir(spark, "forecast-csv")
-    rows = store.rows_of_run(forecast_store(spark, folder), latest_run(spark, folder))
+    rows = forecast_store(spark, folder, latest_run(spark, folder))
     export = rows.select("route", F.date_format("forecast_date", "yyyy-MM-dd").alias("forecast_date"),
                          "model", "predicted_price", "lower_ci_95", "upper_ci_95")
     export.write.mode("overwrite").option("header", True).csv(out)

@@ -7,7 +7,6 @@ sees the same files and lineage can be cut by reading the written table back.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,11 +63,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, never reused folder for one job's written tables."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/fareline/{purpose}-{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, never reused path for one job's written tables; writing to it makes the folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/fareline/{purpose}-{uuid.uuid4().hex}"

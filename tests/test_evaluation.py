@@ -16,6 +16,7 @@ def test_matching_and_metrics_match_sql(spark, sf001):
                      (P.align_predictions, P.ALIGN_PREDICTIONS_SQL),
                      (P.cumulative_error, P.CUMULATIVE_ERROR_SQL),
                      (P.nearest_forecast_error, P.NEAREST_FORECAST_ERROR_SQL),
+                     (P.interval_calibration, P.INTERVAL_CALIBRATION_SQL),
                      (P.enrich_actuals, P.ENRICH_ACTUALS_SQL)]:
         assert_matches(job(spark, sf001), sf001, sql)
 
