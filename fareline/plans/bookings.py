@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import columns as C
-from fareline.operators import clean
+from fareline.operators import clean, determinants
 from fareline.operators.series import ALL_SERIES
-from fareline.session import new_work_dir
+from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
 
@@ -135,6 +135,12 @@ def price_shift(spark: SparkSession, folder: str, break_date: str = "2020-03-01"
         .alias("change_pct"))
 
 
+def price_determinants(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of price variation that each booking factor explains alone, and beyond all the others."""
+    checkpoint_root(spark)
+    return determinants.price_determinants(cleaned_bookings(spark, folder))
+
+
 def price_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """Equal-width bins of unit price per route, empty bins included with count 0."""
     cleaned = cleaned_bookings(spark, folder).filter(F.col("route").isNotNull())
