@@ -7,13 +7,13 @@
   stored rows; a batch only appends keys the store lacks.
 * Runs: audit events; the current state of a run is its latest event.
 
-Writes never overwrite a folder that is being read: merged rows go to a fresh
-folder, and every appended actuals batch has its own folder named by batch id,
-so replaying a batch after a stop rewrites that folder instead of duplicating it.
+Stores are folders that are only ever appended to. Repeating a write that broke off is safe: a
+repeated forecast or metric replaces its key when the store is read, and actuals whose key is stored are not appended.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +28,7 @@ METRIC_COLUMNS = ["run_id", "computed_at", "route", "segment", "segment_type", "
 ACTUALS_KEY = ["route", "departure_date"]
 ACTUALS_COLUMNS = ["route", "departure_date", "recorded_at", "actual_price", "booking_window",
                    "departure_month"]
+REPORT_COLUMNS = ["feed_row", "received_at", "route", "departure_date", "actual_price", "booking_window", "departure_month"]
 RUN_COLUMNS = ["status", "finished_at", "data_path", "n_rows_raw", "n_rows_processed", "n_routes",
                "error_message"]
 
@@ -39,12 +40,26 @@ def last_write_wins(writes: DataFrame, key: list[str], order: str, columns: list
     return merged.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values]).select(*columns)
 
 
-def upsert(store: DataFrame | None, merged_writes: DataFrame, key: list[str]) -> DataFrame:
-    """Stored rows whose key was not written again, plus the merged new writes."""
-    if store is None:
-        return merged_writes
-    kept = store.join(merged_writes.select(*key), key, "left_anti")
-    return kept.unionByName(merged_writes)
+def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a store, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def append(spark: SparkSession, rows: DataFrame, path: str, number: str | None = None) -> None:
+    """Append rows to a store in the store's columns and types.
+
+    ``number`` names a column that gets numbers above all stored ones, the order of the writes.
+    """
+    stored = read_store(spark, path)
+    if number:
+        last = -1 if stored is None else stored.agg(F.coalesce(F.max(number), F.lit(-1))).first()[0]
+        rows = rows.withColumn(number, F.monotonically_increasing_id() + F.lit(last + 1))
+    (rows if stored is None else rows.to(stored.schema)).write.mode("append").parquet(path)
 
 
 def merge_forecast_writes(writes: DataFrame) -> DataFrame:
@@ -57,59 +72,26 @@ def merge_metric_writes(writes: DataFrame) -> DataFrame:
     return last_write_wins(writes, METRIC_KEY, "metric_row", METRIC_COLUMNS)
 
 
-def first_reports(feed: DataFrame) -> DataFrame:
-    """Per (route, day) the report with the lowest feed row; null or NaN prices are skipped."""
+def new_reports(feed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Per (route, day) that ``stored`` lacks, the report with the lowest feed row; null or NaN prices are skipped."""
     usable = feed.filter(F.col("actual_price").isNotNull() & ~F.isnan("actual_price"))
-    values = ["received_at", "actual_price", "booking_window", "departure_month"]
-    first = usable.groupBy(*ACTUALS_KEY).agg(F.min_by(F.struct(*values), F.col("feed_row")).alias("_f"))
-    return first.select(*ACTUALS_KEY, F.col("_f.received_at").alias("recorded_at"),
-                        F.col("_f.actual_price").alias("actual_price"),
-                        F.col("_f.booking_window").alias("booking_window"),
-                        F.col("_f.departure_month").alias("departure_month"))
-
-
-def _fs_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` through the Hadoop file system (any scheme)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
-
-
-def read_actuals_store(spark: SparkSession, store_path: str, exclude_batch: str | None = None):
-    """Rows of every committed batch folder of the actuals store, or None when empty."""
-    batches = [b for b in _fs_children(spark, store_path)
-               if b.startswith("batch=") and b != f"batch={exclude_batch}"
-               and _committed(spark, f"{store_path}/{b}")]
-    if not batches:
-        return None
-    return spark.read.parquet(*[f"{store_path}/{b}" for b in batches]).select(*ACTUALS_COLUMNS)
+    first = usable.groupBy(*ACTUALS_KEY).agg(F.min_by(F.struct(*[c for c in REPORT_COLUMNS if c not in ACTUALS_KEY]), "feed_row").alias("_f"))
+    first = first.select(*ACTUALS_KEY, "_f.*").select(*REPORT_COLUMNS)
+    return first if stored is None else first.join(stored.select(*ACTUALS_KEY), ACTUALS_KEY, "left_anti")
 
 
-def insert_new_actuals(spark: SparkSession, store_path: str, reports: DataFrame, batch_id: str) -> DataFrame:
-    """Append the first report of every key the store lacks, as batch ``batch_id``.
+def first_reports(feed: DataFrame) -> DataFrame:
+    """The actuals that a feed gives an empty store."""
+    return new_reports(feed).withColumnRenamed("received_at", "recorded_at").select(*ACTUALS_COLUMNS)
 
-    Replaying the same batch id (after a stop) rewrites only that batch's folder,
-    and the anti-join ignores that folder, so no key is stored twice.  Returns
-    the appended rows, read back.
-    """
-    batch = first_reports(reports)
-    stored = read_actuals_store(spark, store_path, exclude_batch=batch_id)
-    if stored is not None:
-        batch = batch.join(stored.select(*ACTUALS_KEY), ACTUALS_KEY, "left_anti")
-    target = f"{store_path}/batch={batch_id}"
-    batch.select(*ACTUALS_COLUMNS).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+
+def read_actuals_store(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).withColumnRenamed("received_at", "recorded_at").select(*ACTUALS_COLUMNS)
+
+
+def insert_new_actuals(spark: SparkSession, path: str, feed: DataFrame) -> None:
+    """Append the first report of every key the store lacks; the same feed again appends nothing."""
+    append(spark, new_reports(feed, read_store(spark, path)), path)
 
 
 def run_status(events: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 ``refresh_forecasts`` is the scheduled job: clean the bookings, build the
 daily series, forecast 30 days with ARIMA, the window regressor and the
-smoothed hybrid, merge the forecasts into the forecast store, load new
-actuals, score every stored successful run against the actuals by segment,
-and write the run's audit events.  Every table it leaves is a new folder
-below the checkpoint folder; the inputs are never overwritten, and the
-``SUCCESS`` event is written last, so a run that stops half way is never
-published.
+smoothed hybrid, store the forecasts, load new actuals, score stored
+successful runs against the actuals by segment,
+and write the run's audit events.
+
+The results go to a folder that holds the same tables as a data folder, so every report runs on it. A refresh only
+appends to them, and rescores only the runs that new actuals concern. The ``SUCCESS`` event is written last, so a run
+that stops half way is never published.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from fareline.operators import clean, evaluation, forecasters as M, sequence as
 from fareline.operators.baselines import constant_fallback
 from fareline.operators.series import daily_price_series, eligible_series
 from fareline.plans.models import MIN_DAYS
+from fareline.plans.stores import forecast_store, run_table, successful_runs
 from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
@@ -32,17 +34,13 @@ MODELS = ("ARIMA", "Standalone LSTM", "ARIMA-LSTM Hybrid")
 CLASSIFIED_COLUMNS = ("route", "issue_ts", "departure_ts", "revenue_value", "pax_value", "booking_window", "reason", "copies")
 Z95 = 1.96
 
-RUN_LOG_SCHEMA = ("event_id long, run_id string, logged_at timestamp, status string, started_at timestamp, "
-                  "finished_at timestamp, data_path string, n_rows_raw long, n_rows_processed long, "
-                  "n_routes int, error_message string")
+RUN_EVENT_SCHEMA = ("run_id string, logged_at timestamp, status string, started_at timestamp, finished_at timestamp, "
+                    "data_path string, n_rows_raw long, n_rows_processed long, n_routes int, error_message string")
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: a lineage cut every executor can reach."""
-    writer = df.write.mode("overwrite")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -80,72 +78,62 @@ def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, h:
                       (F.col("predicted_price") + half).alias("upper_ci_95"))
 
 
-def _event(spark: SparkSession, event_id: int, run_id: str, status: str, started: dt.datetime,
-           finished: dt.datetime | None, folder: str, counts: dict | None, error: str | None) -> DataFrame:
-    counts = counts or {}
-    row = (event_id, run_id, finished or started, status, started, finished, folder, counts.get("n_read"),
-           counts.get("n_kept"), counts.get("n_routes"), error)
-    return spark.createDataFrame([row], RUN_LOG_SCHEMA)
-
+def refresh_forecasts(spark: SparkSession, folder: str, h: int = 30, store_path: str | None = None) -> DataFrame:
+    """Run the daily refresh over one data folder; returns the run's audit row with the folder of its results.
 
-def refresh_forecasts(spark: SparkSession, folder: str, h: int = 30) -> DataFrame:
-    """Run the daily refresh over one data folder; returns the run's audit row with the written tables."""
+    ``store_path`` is the folder that collects the results of all runs. It starts with the forecasts, metrics and runs
+    of the data folder; without one, each run starts a folder of its own.
+    """
     checkpoint_root(spark)
     run_id = f"refresh-{uuid.uuid4().hex}"
-    root = new_work_dir(spark, run_id)
+    work = new_work_dir(spark, run_id)
+    results = store_path or f"{work}/store"
+    for name in ("forecast_rows", "metric_rows", "run_log"):
+        if store.read_store(spark, f"{results}/{name}.parquet") is None:
+            read_table(spark, folder, name).write.parquet(f"{results}/{name}.parquet")
     started = dt.datetime.now(dt.timezone.utc)
-    log = read_table(spark, folder, "run_log")
-    next_event = log.agg(F.coalesce(F.max("event_id"), F.lit(0))).first()[0] + 1
-    # The RUNNING event goes first, as a batch of its own, so an interrupted run is visible as one.
-    _written(spark, _event(spark, next_event, run_id, "RUNNING", started, None, folder, None, None),
-             f"{root}/run-log/batch=1")
 
+    def log(status: str, counts: dict | None = None, error: str | None = None) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        counts = counts or {}
+        row = (run_id, now, status, started, None if status == "RUNNING" else now, folder, counts.get("n_read"),
+               counts.get("n_kept"), counts.get("n_routes"), error)
+        store.append(spark, spark.createDataFrame([row], RUN_EVENT_SCHEMA), f"{results}/run_log.parquet", "event_id")
+
+    log("RUNNING")
     try:
-        return _publish(spark, folder, h, run_id, root, started, log, next_event)
+        counts = _publish(spark, folder, h, run_id, work, results, started)
     except Exception as error:
-        _written(spark, _event(spark, next_event + 1, run_id, "FAILED", started, dt.datetime.now(dt.timezone.utc), folder, None, str(error)),
-                 f"{root}/run-log/batch=2")
+        log("FAILED", error=str(error))
         raise
+    log("SUCCESS", counts)
+    mine = F.col("run_id") == run_id
+    return (run_table(spark, results).filter(mine)
+            .withColumn("n_forecasts", F.lit(read_table(spark, results, "forecast_rows").filter(mine).count()))
+            .withColumn("store", F.lit(results)))
 
 
-def _publish(spark: SparkSession, folder: str, h: int, run_id: str, root: str, started: dt.datetime, log: DataFrame,
-             next_event: int) -> DataFrame:
-    """Forecast, score and store one run that has begun, and log its success."""
+def _publish(spark: SparkSession, folder: str, h: int, run_id: str, work: str, results: str, started: dt.datetime) -> dict:
+    """Forecast, store and score one run that has begun; returns the counts of its bookings."""
     classified = _written(spark, clean.classify_bookings(read_table(spark, folder, "bookings"))
-                          .select(*CLASSIFIED_COLUMNS), f"{root}/classified")
-    counts = clean.cleaning_counts(classified).first().asDict()
+                          .select(*CLASSIFIED_COLUMNS), f"{work}/classified")
     cleaned = clean.add_features(classified.filter(F.col("reason").isNull()))
     # Not partitioned by route: with many routes that would be one folder of small files per route.
-    series = _written(spark, daily_price_series(cleaned), f"{root}/series")
+    series = _written(spark, daily_price_series(cleaned), f"{work}/series")
 
     generated = F.lit(started).cast("timestamp")
-    new = three_model_forecasts(spark, series, root, h).withColumn("run_id", F.lit(run_id)) \
-        .withColumn("generated_at", generated)
-    stored = store.merge_forecast_writes(read_table(spark, folder, "forecast_rows"))
-    forecasts = _written(spark, store.upsert(stored, new.select(*store.FORECAST_COLUMNS), store.FORECAST_KEY),
-                         f"{root}/forecast-store", "run_id")
-
-    actuals_path = f"{root}/actuals-store"
-    store.insert_new_actuals(spark, actuals_path, read_table(spark, folder, "actuals_feed"), run_id)
-    actuals = store.read_actuals_store(spark, actuals_path)
-
-    ok_runs = store.run_status(log).filter(F.col("status") == "SUCCESS").select("run_id").unionByName(
-        spark.createDataFrame([(run_id,)], "run_id string"))
-    # One row per run: the run table stays small whatever the bookings' size.
-    scored_forecasts = forecasts.join(F.broadcast(ok_runs), "run_id", "left_semi")
-    metrics = evaluation.segmented_metrics(evaluation.match_actuals(actuals, scored_forecasts))
-    metrics = metrics.withColumn("computed_at", generated).select(*store.METRIC_COLUMNS)
-    metric_store = _written(spark, store.upsert(store.merge_metric_writes(read_table(spark, folder, "metric_rows")),
-                                                metrics, store.METRIC_KEY), f"{root}/metric-store", "run_id")
-
-    finished = dt.datetime.now(dt.timezone.utc)
-    _written(spark, _event(spark, next_event + 1, run_id, "SUCCESS", started, finished, folder, counts, None),
-             f"{root}/run-log/batch=2")
-    run_log = spark.read.parquet(f"{root}/run-log").drop("batch").unionByName(log)
-    status = store.run_status(run_log).filter(F.col("run_id") == run_id)
-    n_forecasts = forecasts.filter(F.col("run_id") == run_id).count()
-    n_metrics = metric_store.filter(F.col("computed_at") == generated).count()
-    return (status.withColumn("n_forecasts", F.lit(n_forecasts)).withColumn("n_metrics", F.lit(n_metrics))
-            .withColumn("forecast_store", F.lit(f"{root}/forecast-store"))
-            .withColumn("metric_store", F.lit(f"{root}/metric-store"))
-            .withColumn("actuals_store", F.lit(actuals_path)))
+    new = three_model_forecasts(spark, series, work, h).withColumn("run_id", F.lit(run_id)).withColumn("generated_at", generated)
+    store.append(spark, new.select(*store.FORECAST_COLUMNS), f"{results}/forecast_rows.parquet", "forecast_row")
+
+    actuals_path = f"{results}/actuals_feed.parquet"
+    stored = store.read_store(spark, actuals_path)
+    reports = _written(spark, store.new_reports(read_table(spark, folder, "actuals_feed"), stored), f"{work}/new-actuals")
+    days = reports.select("route", F.col("departure_date").alias("forecast_date"))
+    concerned = read_table(spark, results, "forecast_rows").join(days, ["route", "forecast_date"], "left_semi").select("run_id").distinct()
+    ok_runs = successful_runs(spark, results).union(spark.createDataFrame([(run_id,)], "run_id string"))
+    scored = forecast_store(spark, results, concerned.join(ok_runs, "run_id", "left_semi"))
+    actuals = store.first_reports(reports if stored is None else stored.select(*store.REPORT_COLUMNS).unionByName(reports))
+    metrics = evaluation.segmented_metrics(evaluation.match_actuals(actuals, scored)).withColumn("computed_at", generated)
+    store.append(spark, metrics.select(*store.METRIC_COLUMNS), f"{results}/metric_rows.parquet", "metric_row")
+    store.append(spark, reports, actuals_path)  # after the scores, so that a run repeated after a stop scores them too
+    return clean.cleaning_counts(classified).first().asDict()

@@ -59,10 +59,10 @@ def upsert_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*store.METRIC_COLUMNS)
 
 
-def load_actuals(spark: SparkSession, folder: str, batch_id: str = "feed") -> DataFrame:
-    """Append the feed's first report per route and day to a fresh actuals store."""
-    path = new_work_dir(spark, "actuals-store")
-    store.insert_new_actuals(spark, path, read_table(spark, folder, "actuals_feed"), batch_id)
+def load_actuals(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Append the feed's first report per route and day to the actuals store, by default a fresh one; return the store."""
+    path = store_path or new_work_dir(spark, "actuals-store")
+    store.insert_new_actuals(spark, path, read_table(spark, folder, "actuals_feed"))
     return store.read_actuals_store(spark, path)
 
 
@@ -118,20 +118,21 @@ def _accept_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"list_id": pdf["list_id"].to_numpy(), "accepted": accepted})
 
 
-def backfill_actuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Date price lists day by day and append those whose range the route has no actuals in.
+def backfill_actuals(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Date price lists day by day and append those whose range the route has no actuals in; return the appended rows.
+
+    They go to the store that ``load_actuals`` fills, once it holds the feed.
 
     Stored-row conflicts are an equi-join of every candidate date with the
     stored keys (no range join).  Among lists of one route, earlier accepted
     lists block later overlapping ones; that ordered check runs per route on
     one small interval row per list.
     """
-    feed = read_table(spark, folder, "actuals_feed")
-    stored = (feed.filter(F.col("actual_price").isNotNull() & ~F.isnan("actual_price"))
-              .select("route", "departure_date").distinct())
+    path = store_path or new_work_dir(spark, "actuals-store")
+    stored = load_actuals(spark, folder, path).select("route", "departure_date")
     lists = read_table(spark, folder, "price_lists").filter(
         F.col("route").isNotNull() & F.col("start_date").isNotNull())
-    points = lists.select("list_id", "route", "start_date",
+    points = lists.select("list_id", "submitted_at", "route", "start_date",
                           F.posexplode(price_array(F.col("prices"), exponent=False)).alias("k", "actual_price"))
     points = points.withColumn("departure_date", F.date_add("start_date", F.col("k")))
     clashing = points.join(stored, ["route", "departure_date"], "left_semi").select("list_id").distinct()
@@ -142,11 +143,13 @@ def backfill_actuals(spark: SparkSession, folder: str) -> DataFrame:
     accepted = (spans.groupBy("route").applyInPandas(_accept_in_order, BACKFILL_SCHEMA)
                 .filter("accepted").select("list_id"))
     rows = points.join(accepted, "list_id", "left_semi").select(
-        "list_id", "route", "departure_date", "actual_price",
-        F.lit(None).cast("int").alias("booking_window"))
-    path = new_work_dir(spark, "actuals-backfill")
-    rows.write.mode("overwrite").parquet(f"{path}/batch=backfill")
-    return spark.read.parquet(f"{path}/batch=backfill")
+        "list_id", F.col("submitted_at").alias("received_at"), "route", "departure_date", "actual_price",
+        F.lit(None).cast("int").alias("booking_window"), F.month("departure_date").alias("departure_month"))
+    appended = new_work_dir(spark, "actuals-backfill")
+    rows.write.parquet(appended)  # settled before the store changes
+    rows = spark.read.parquet(appended)
+    store.append(spark, rows, path, "feed_row")
+    return rows.select("list_id", "route", "departure_date", "actual_price", "booking_window")
 
 
 # DuckDB reference SQL --------------------------------------------------------------

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from fareline.functions import models, sarima
 from fareline.operators import crossval as C
-from fareline.plans import price_lists, refresh, study
+from fareline.plans import evaluation, price_lists, refresh, reports, stores, study
+from fareline.plans.models import eligible
 from fareline.plans.price_lists import model_forecasts_requests
-from fareline.session import checkpoint_root
+from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.price_lists import validate_requests
-from fareline.sources.tables import read_table
 
 
 def _series(spark, values_by_route):
@@ -71,21 +71,24 @@ def test_price_list_models_forecast_each_valid_request(spark):
     assert short["price"].tolist() == [15, 16, 17, 18, 19] and short["detail"].str.startswith("fallback").all()
 
 
-def test_refresh_publishes_a_complete_run(spark, sf0001):
-    checkpoint_root(spark)
-    row = refresh.refresh_forecasts(spark, sf0001).first()
-    assert row["status"] == "SUCCESS" and row["finished_at"] >= row["started_at"]
-    store = spark.read.parquet(row["forecast_store"])
-    mine = store.filter(F.col("run_id") == row["run_id"])
-    per_model = {r["model"]: r["count"] for r in mine.groupBy("model").count().collect()}
-    assert set(per_model) == set(refresh.MODELS)
-    assert mine.count() == row["n_forecasts"]
-    assert mine.groupBy("route", "model").agg(F.max("horizon_day").alias("h")).filter("h != 30").count() == 0
-    # Earlier runs' rows survive the merge.
-    before = read_table(spark, sf0001, "forecast_rows").select("run_id", "route", "forecast_date", "model") \
-        .distinct().count()
-    assert store.filter(F.col("run_id") != row["run_id"]).count() == before
+def test_refreshes_share_a_store_that_the_reports_read(spark, sf0001):
+    path = new_work_dir(spark, "test-results")
+    row = refresh.refresh_forecasts(spark, sf0001, store_path=path).first()
+    assert row["status"] == "SUCCESS" and row["finished_at"] >= row["started_at"] and row["store"] == path
     assert row["n_rows_processed"] <= row["n_rows_raw"]
+    mine = reports.latest_forecast(spark, path)
+    assert mine.count() == row["n_forecasts"]
+    # Every series has 30 days by each model.
+    routes = eligible(spark, sf0001).select("route").distinct().count()
+    per_model = {r["model"]: r["n"] for r in mine.groupBy("model").agg(F.count("*").alias("n")).collect()}
+    assert per_model == {model: 30 * routes for model in refresh.MODELS}
+    assert reports.pivot_forecasts(spark, path).dropna().count() == 30 * routes
+    # Earlier runs' forecasts stay, and all of them are scored against the first actuals.
+    before = stores.forecast_store(spark, sf0001)
+    assert stores.forecast_store(spark, path).filter(F.col("run_id") != row["run_id"]).count() == before.count()
+    wanted = {tuple(r) for r in evaluation.segmented_metrics(spark, sf0001).select("run_id", "route", "segment", "model", "n_obs").collect()}
+    scores = stores.metric_store(spark, path)
+    assert wanted <= {tuple(r) for r in scores.select("run_id", "route", "segment", "model", "n_obs").collect()}
 
 
 def test_study_scores_every_model_on_the_same_days(spark, sf0001):
@@ -99,13 +102,13 @@ def test_study_scores_every_model_on_the_same_days(spark, sf0001):
     assert got.groupBy("route", "model").count().filter("count > 1").count() == 0
 
 
-def test_a_refresh_that_breaks_off_is_logged_as_failed(spark, sf0001, tmp_path, monkeypatch):
+def test_a_refresh_that_breaks_off_is_logged_as_failed(spark, sf0001, monkeypatch):
     def broken(*args):
         raise RuntimeError("no bookings today")
 
-    monkeypatch.setattr(refresh, "new_work_dir", lambda *args: str(tmp_path))
+    path = new_work_dir(spark, "test-results")
     monkeypatch.setattr(refresh, "_publish", broken)
     with pytest.raises(RuntimeError, match="no bookings"):
-        refresh.refresh_forecasts(spark, sf0001)
-    events = spark.read.parquet(str(tmp_path / "run-log")).orderBy("event_id").collect()
-    assert [e.status for e in events] == ["RUNNING", "FAILED"] and events[1].error_message == "no bookings today"
+        refresh.refresh_forecasts(spark, sf0001, store_path=path)
+    newest = stores.recent_runs(spark, path, 1).first()
+    assert newest.status == "FAILED" and newest.error_message == "no bookings today"

@@ -27,15 +27,31 @@ def test_first_write_wins_and_replay(spark):
               "booking_window int, departure_month int")
     first = spark.createDataFrame(rows, schema)
     path = new_work_dir(spark, "test-actuals")
-    store.insert_new_actuals(spark, path, first, "1")
+    store.insert_new_actuals(spark, path, first)
     later = spark.createDataFrame([(3, dt.datetime(2024, 1, 4), "A-B", dt.date(2024, 2, 1), 30.0, None, None)],
                                   schema)
-    store.insert_new_actuals(spark, path, later, "2")
-    store.insert_new_actuals(spark, path, later, "2")
+    store.insert_new_actuals(spark, path, later)
+    store.insert_new_actuals(spark, path, later)
     got = store.read_actuals_store(spark, path).collect()
     assert [(r.departure_date, r.actual_price) for r in got] == [(dt.date(2024, 2, 1), 10.0)]
 
 
+def test_actuals_and_backfills_share_one_store(spark, sf0001):
+    path = new_work_dir(spark, "test-actuals")
+    n_actuals = P.load_actuals(spark, sf0001, path).count()
+    appended = P.backfill_actuals(spark, sf0001, path)
+    n_lists = appended.count()
+    assert n_lists > 0
+    both = P.load_actuals(spark, sf0001, path)
+    assert P.backfill_actuals(spark, sf0001, path).count() == 0
+    assert both.count() == store.read_actuals_store(spark, path).count() == n_actuals + n_lists
+    assert both.select(*store.ACTUALS_KEY).distinct().count() == n_actuals + n_lists
+    # No list lies over days that the route has actuals for.
+    spans = appended.groupBy("list_id", "route").agg(F.min("departure_date").alias("lo"), F.max("departure_date").alias("hi"))
+    stored = P.load_actuals(spark, sf0001).select("route", "departure_date")
+    assert spans.join(stored, "route").filter("departure_date BETWEEN lo AND hi").count() == 0
+
+
 def test_reports(spark, sf001):
     for job, sql in [
         (R.latest_forecast, R.LATEST_FORECAST_SQL), (R.latest_metrics, R.LATEST_METRICS_SQL),
