@@ -1,15 +1,12 @@
-"""Seasonal ARIMA order search and forecasts for one series, in numpy.
-
-Each candidate (p, q, P, Q) on the differenced series is fitted by the
-Hannan-Rissanen two-stage regression (Hannan and Rissanen 1982): a long
-autoregression estimates the innovations, then one least-squares fit on the
-lagged values and lagged innovations gives the AR and MA coefficients.  Every
-candidate of a series is scored on the same rows, so their AIC values compare.
-The order is found by the stepwise neighbourhood search of Hyndman and
-Khandakar (2008), with d from repeated KPSS tests and D from the strength of
-the seasonal component.  Seasonal and non-seasonal lags enter additively (the
-cross lags of the multiplicative form are left out), which keeps each fit one
-linear regression.
+"""Seasonal ARIMA regressions for one series, in numpy.
+
+A candidate (p, q, P, Q) on the differenced series is fitted by the Hannan-Rissanen two-stage regression (Hannan and
+Rissanen 1982): a long autoregression estimates the innovations, then one least-squares fit on lagged values and lagged
+innovations gives the AR and MA coefficients. d comes from repeated KPSS tests, D from the strength of the seasonal
+component. Seasonal and non-seasonal lags enter additively (the cross lags of the multiplicative form are left out).
+
+All candidates choose among the same `COLUMNS` on the same rows. The triangular factor of that one matrix therefore holds
+all that any of their fits needs, whatever the length of the series, and their AIC values compare.
 """
 
 from __future__ import annotations
@@ -20,38 +17,46 @@ import numpy as np
 
 from fareline.functions import stats
 
-MAX_P, MAX_Q, MAX_SP, MAX_SQ = 5, 5, 2, 2
+MAX_LAG, MAX_SEASONAL = 5, 2
+# The constant, lagged values, seasonally lagged values, and the same of the innovations.
+COLUMNS = 1 + 2 * (MAX_LAG + MAX_SEASONAL)
 # Seasonal strength above which one seasonal difference is taken.
 SEASONAL_STRENGTH = 0.64
+LEAST_ROWS = 20
+# Share of the explained sum of squares below which errors are rounding: fits that leave no more are equally exact.
+ROUNDING = 1e-20
 
 
 def difference(y: np.ndarray, d: int, sd: int, m: int) -> np.ndarray:
     for _ in range(sd):
         y = y[m:] - y[:-m]
-    for _ in range(d):
-        y = np.diff(y)
-    return y
+    return np.diff(y, d)
+
+
+def undo_differences(y: np.ndarray, steps: np.ndarray, d: int, sd: int, m: int) -> np.ndarray:
+    """Prices that follow `y` when its differences go on with `steps`."""
+    for order in reversed(range(d)):
+        steps = difference(y, order, sd, m)[-1] + np.cumsum(steps)
+    for order in reversed(range(sd)):
+        known = difference(y, 0, order, m).tolist()
+        for step in steps.tolist():
+            known.append(step + known[-m])
+        steps = np.asarray(known[len(known) - len(steps):])
+    return steps
 
 
 def seasonal_strength(y: np.ndarray, m: int) -> float:
     """1 - var(remainder) / var(seasonal + remainder) of a classical additive decomposition."""
-    n = len(y)
-    if m < 2 or n < 2 * m + 1:
+    if m < 2 or len(y) < 2 * m + 1:
         return 0.0
-    if m % 2:
-        trend = np.convolve(y, np.ones(m) / m, mode="valid")
-        off = m // 2
-    else:
-        kernel = np.r_[0.5, np.ones(m - 1), 0.5] / m
-        trend = np.convolve(y, kernel, mode="valid")
-        off = m // 2
-    detr = y[off:off + len(trend)] - trend
-    phase = (np.arange(len(detr)) + off) % m
-    means = np.array([detr[phase == k].mean() for k in range(m)])
-    seasonal = (means - means.mean())[phase]
-    rem = detr - seasonal
-    total = np.var(seasonal + rem)
-    return 0.0 if total <= 0 else max(0.0, 1.0 - np.var(rem) / total)
+    kernel = np.ones(m) / m if m % 2 else np.r_[0.5, np.ones(m - 1), 0.5] / m
+    trend = np.convolve(y, kernel, mode="valid")
+    detrended = y[m // 2 : m // 2 + len(trend)] - trend
+    phase = np.arange(len(detrended)) % m
+    means = np.array([detrended[phase == k].mean() for k in range(m)])
+    remainder = detrended - (means - means.mean())[phase]
+    total = np.var(detrended)
+    return 0.0 if total <= 0 else max(0.0, 1.0 - np.var(remainder) / total)
 
 
 def choose_d(y: np.ndarray, max_d: int = 2) -> int:
@@ -64,19 +69,39 @@ def choose_d(y: np.ndarray, max_d: int = 2) -> int:
     return d
 
 
-def _lags(order: int, seasonal: int, m: int) -> list[int]:
-    return list(range(1, order + 1)) + [m * j for j in range(1, seasonal + 1)]
+def lags(m: int) -> list[int]:
+    return [*range(1, MAX_LAG + 1), *(m * j for j in range(1, MAX_SEASONAL + 1))]
 
 
-def _long_ar_residuals(w: np.ndarray, k: int) -> np.ndarray:
-    n = len(w)
-    x = np.column_stack([np.ones(n - k)] + [w[k - i:n - i] for i in range(1, k + 1)])
-    beta, *_ = np.linalg.lstsq(x, w[k:], rcond=None)
-    e = np.zeros(n)
-    e[k:] = w[k:] - x @ beta
+def innovations(w: np.ndarray, m: int) -> np.ndarray:
+    """Residuals of a long autoregression; zero for the first values, which have no full history."""
+    k = max(3 * m, 10)
+    x = np.column_stack([np.ones(len(w) - k)] + [w[k - i : len(w) - i] for i in range(1, k + 1)])
+    e = np.zeros(len(w))
+    e[k:] = w[k:] - x @ np.linalg.lstsq(x, w[k:], rcond=None)[0]
     return e
 
 
+def regressors(w: np.ndarray, e: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `COLUMNS` of all candidates and the values that they explain."""
+    start = max(3 * m, 10) + max(lags(m))
+    rows = len(w) - start
+    return np.column_stack([np.ones(rows)] + [x[start - lag : len(w) - lag] for x in (w, e) for lag in lags(m)]), w[start:]
+
+
+def summarise(y: np.ndarray, m: int) -> dict | None:
+    """Differences taken, rows and triangular factor of a series' regressions; None where it is too short for them."""
+    if len(y) < 3 * m + 10 or not np.all(np.isfinite(y)):
+        return None
+    sd = int(seasonal_strength(y, m) > SEASONAL_STRENGTH)
+    d = choose_d(difference(y, 0, sd, m))
+    w = difference(y, d, sd, m)
+    if len(w) - max(3 * m, 10) - max(lags(m)) < LEAST_ROWS:
+        return None
+    x, target = regressors(w, innovations(w, m), m)
+    return {"d": d, "seasonal_d": sd, "rows": len(target), "factor": np.linalg.qr(np.column_stack([x, target]), "r").ravel()}
+
+
 def is_stationary(ar: dict[int, float]) -> bool:
     """True when every root of the AR polynomial lies outside the unit circle (companion eigenvalues < 1)."""
     order = max(ar)
@@ -87,127 +112,40 @@ def is_stationary(ar: dict[int, float]) -> bool:
     return bool(np.max(np.abs(np.linalg.eigvals(companion))) < 1.0 - 1e-6)
 
 
-def fit_candidate(w: np.ndarray, e: np.ndarray, start: int, p: int, q: int, sp: int, sq: int, m: int,
-                  constant: bool) -> dict | None:
-    """Least-squares fit of one candidate on rows ``start`` onward.
-
-    None when it cannot be fitted or its AR part is not stationary.
-    """
-    n = len(w)
-    ar, ma = _lags(p, sp, m), _lags(q, sq, m)
-    cols = [np.ones(n - start)] if constant else []
-    cols += [w[start - lag:n - lag] for lag in ar] + [e[start - lag:n - lag] for lag in ma]
-    y = w[start:]
-    rows = n - start
-    k = len(cols)
-    if rows <= k + 1:
-        return None
-    if k:
-        x = np.column_stack(cols)
-        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-        resid = y - x @ beta
-    else:
-        beta, resid = np.zeros(0), y
-    sigma2 = float(resid @ resid) / rows
-    if not np.isfinite(sigma2) or sigma2 <= 0:
-        return None
-    c = float(beta[0]) if constant else 0.0
-    off = 1 if constant else 0
-    if ar and not is_stationary(dict(zip(ar, beta[off:off + len(ar)].tolist()))):
+def fit_candidate(factor: np.ndarray, rows: int, m: int, p: int, q: int, sp: int, sq: int, constant: bool) -> dict | None:
+    """AIC, error variance and the coefficient of each column (0 if unused); None if the fit is not stationary."""
+    def chosen(order, seasonal):
+        return [i < order for i in range(MAX_LAG)] + [i < seasonal for i in range(MAX_SEASONAL)]
+
+    used = np.flatnonzero([constant, *chosen(p, sp), *chosen(q, sq)])
+    factor = np.reshape(factor, (COLUMNS + 1, COLUMNS + 1))
+    coefficients = np.zeros(COLUMNS)
+    if len(used):
+        coefficients[used] = np.linalg.lstsq(factor[:, used], factor[:, -1], rcond=None)[0]
+    left = factor[:, -1] - factor[:, :-1] @ coefficients
+    variance = max(float(left @ left), ROUNDING * float(factor[:, -1] @ factor[:, -1]), 1e-300) / rows
+    ar: dict[int, float] = {}
+    for lag, a in zip(lags(m), coefficients[1:].tolist()):  # a short period's seasonal lags are ordinary ones too
+        ar[lag] = ar.get(lag, 0.0) + a
+    if p + sp and not is_stationary(ar):
         return None
-    return {"p": p, "q": q, "P": sp, "Q": sq, "constant": constant, "c": c,
-            "ar": dict(zip(ar, beta[off:off + len(ar)].tolist())),
-            "ma": dict(zip(ma, beta[off + len(ar):].tolist())),
-            "sigma2": sigma2, "aic": rows * math.log(sigma2) + 2.0 * (k + 1), "rows": rows, "_resid": resid}
+    return {"aic": rows * math.log(variance) + 2.0 * (len(used) + 1), "sigma2": variance, "coefficients": coefficients}
 
 
-def select_order(y: np.ndarray, m: int = 7) -> dict | None:
-    """Stepwise AIC search until no neighbour is better; returns the best fit with d, D, the model count and the differenced data."""
-    y = np.asarray(y, dtype=float)
-    if len(y) < 3 * m + 10 or not np.all(np.isfinite(y)):
-        return None
-    sd = 1 if seasonal_strength(y, m) > SEASONAL_STRENGTH else 0
-    d = choose_d(difference(y, 0, sd, m))
+def forecast(y: np.ndarray, m: int, d: int, sd: int, coefficients: np.ndarray, h: int) -> np.ndarray:
+    """Go on with the differenced series for `h` steps, future innovations being zero, and undo the differences."""
     w = difference(y, d, sd, m)
-    long_k = max(3 * m, 10)
-    start = long_k + max(MAX_P, MAX_Q, m * max(MAX_SP, MAX_SQ))
-    if len(w) - start < 20:
-        return None
-    allow_const = d + sd <= 1
-    e = _long_ar_residuals(w, long_k)
-    tried: dict[tuple, dict | None] = {}
-
-    def fit(p, q, sp, sq, c):
-        key = (p, q, sp, sq, c)
-        if key not in tried:
-            tried[key] = fit_candidate(w, e, start, p, q, sp, sq, m, c)
-        return tried.get(key)
-
-    starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
-    best = None
-    for p, q, sp, sq in starts:
-        got = fit(p, q, sp, sq, allow_const)
-        if got and (best is None or got["aic"] < best["aic"]):
-            best = got
-    if best is None:
-        return None
-    improved = True
-    while improved:
-        improved = False
-        b = best
-        moves = []
-        for dp, dq, dsp, dsq in [(1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0), (0, 0, 1, 0),
-                                 (0, 0, -1, 0), (0, 0, 0, 1), (0, 0, 0, -1), (1, 1, 0, 0), (-1, -1, 0, 0),
-                                 (1, -1, 0, 0), (-1, 1, 0, 0), (0, 0, 1, 1), (0, 0, -1, -1)]:
-            moves.append((b["p"] + dp, b["q"] + dq, b["P"] + dsp, b["Q"] + dsq, b["constant"]))
-        if allow_const:
-            moves.append((b["p"], b["q"], b["P"], b["Q"], not b["constant"]))
-        for p, q, sp, sq, c in moves:
-            if not (0 <= p <= MAX_P and 0 <= q <= MAX_Q and 0 <= sp <= MAX_SP and 0 <= sq <= MAX_SQ):
-                continue
-            got = fit(p, q, sp, sq, c)
-            if got and got["aic"] < best["aic"] - 1e-9:
-                best = got
-                improved = True
-                break
-    out = dict(best)
-    out.update({"d": d, "D": sd, "m": m, "n_models": len(tried), "n_obs": len(y)})
-    out["_w"], out["_e"] = w, e
-    return out
-
-
-def forecast(y: np.ndarray, fit: dict, h: int) -> np.ndarray:
-    """Forecast ``h`` steps: recurse on the differenced scale (future innovations zero), then integrate."""
-    w = list(fit["_w"])
-    e = list(fit["_e"])
-    n = len(w)
-    for _ in range(h):
-        t = len(w)
-        v = fit["c"] + sum(a * w[t - lag] for lag, a in fit["ar"].items())
-        v += sum(b * (e[t - lag] if t - lag < n else 0.0) for lag, b in fit["ma"].items())
-        w.append(v)
-        e.append(0.0)
-    future = np.asarray(w[n:])
-    m, d, sd = fit["m"], fit["d"], fit["D"]
-    y = np.asarray(y, dtype=float)
-    levels = [y]
-    for _ in range(sd):
-        levels.append(levels[-1][m:] - levels[-1][:-m])
-    for _ in range(d):
-        levels.append(np.diff(levels[-1]))
-    # Undo the regular differences, then the seasonal one, from the last observed values of each level.
-    for i in range(d):
-        base = levels[len(levels) - 2 - i]
-        future = base[-1] + np.cumsum(future)
-    if sd:
-        hist = list(y)
-        out = []
-        for v in future:
-            hist.append(v + hist[-m])
-            out.append(hist[-1])
-        future = np.asarray(out)
-    return future
-
-
-def order_label(fit: dict) -> str:
-    return f"({fit['p']},{fit['d']},{fit['q']})({fit['P']},{fit['D']},{fit['Q']})[{fit['m']}]"
+    e = np.append(innovations(w, m), np.zeros(h)).tolist()
+    w, n = w.tolist(), len(w)
+    constant, *weights = np.asarray(coefficients).tolist()
+    back = lags(m)
+    for t in range(n, n + h):
+        w.append(constant + sum(a * w[t - lag] + b * e[t - lag] for lag, a, b in zip(back, weights, weights[len(back):])))
+    return undo_differences(y, np.asarray(w[n:]), d, sd, m)
+
+
+def residuals(y: np.ndarray, m: int, d: int, sd: int, coefficients: np.ndarray) -> np.ndarray:
+    """What the fit leaves of the values that it explains."""
+    w = difference(y, d, sd, m)
+    x, target = regressors(w, innovations(w, m), m)
+    return target - x @ coefficients

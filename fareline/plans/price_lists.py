@@ -7,17 +7,17 @@ spread over tasks like any other rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from fareline.functions import models, sarima, stats
-from fareline.operators.forecasters import last_period
+from fareline.operators.forecasters import last_season
+from fareline.operators.orders import choose_orders, forecast_prices, order_label
+from fareline.session import checkpoint_root
 from fareline.sources import price_lists as S
 from fareline.sources.tables import read_table
 
@@ -63,72 +63,61 @@ def forecast_price_lists(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal_naive_requests(S.validate_requests(read_table(spark, folder, "price_lists")))
 
 
-MODEL_FORECAST_SCHEMA = ("list_id long, model string, step int, date date, price double, lower double, "
-                         "upper double, detail string")
+FALLBACK = "fallback: last season repeated"
 
 
-FALLBACK = "fallback: last season repeated"
+@pandas_udf(StructType().add("level", DoubleType()).add("alpha", DoubleType()))
+def _smoothed_residuals(prices: pd.Series, m: pd.Series, d: pd.Series, sd: pd.Series, coefficients: pd.Series) -> pd.DataFrame:
+    rows = zip(prices, m, d, sd, coefficients)
+    return pd.DataFrame([(None, None) if b is None else models.simple_smoothing_level(sarima.residuals(np.asarray(y, float), int(m), int(d), int(sd), b))
+                         for y, m, d, sd, b in rows], columns=["level", "alpha"], dtype=float)
 
 
-def _request_forecasts(row) -> list[dict]:
-    """Seasonal ARIMA, Holt-Winters and the smoothed hybrid for one request's prices."""
-    y = np.asarray(row["_prices"], dtype=float)
-    h, m = int(row["horizon"]), int(row["seasonal_m"])
-    z = stats.norm_ppf((1.0 + float(row["confidence"])) / 2.0)
-    start = row["start_date"]
-    if start is None or pd.isna(start):
-        dates = [None] * h
-    else:
-        dates = [start + dt.timedelta(days=len(y) - 1 + i) for i in range(1, h + 1)]
-    out = []
-
-    def emit(model, values, sigma, detail):
-        for i, v in enumerate(values):
-            lo = max(v - z * sigma, 0.0)
-            out.append({"list_id": int(row["list_id"]), "model": model, "step": i + 1, "date": dates[i],
-                        "price": float(v), "lower": float(lo), "upper": float(v + z * sigma), "detail": detail})
-
-    fit = sarima.select_order(y, m)
-    if fit is not None:
-        base = sarima.forecast(y, fit, h)
-        sigma = float(np.sqrt(fit["sigma2"]))
-        emit("seasonal_arima", base, sigma, sarima.order_label(fit))
-        level, alpha = models.simple_smoothing_level(fit["_resid"])
-        emit("smoothed_hybrid", np.maximum(base + level, 0.0), sigma, f"alpha={alpha:.2f}")
-    else:
-        for model in ("seasonal_arima", "smoothed_hybrid"):
-            emit(model, last_period(y, m, h), float(np.std(y)), FALLBACK)
-    hw = models.fit_holt_winters(y, m, h)
-    if hw is not None:
-        values, a, b, g, sse = hw
-        emit("holt_winters", values, float(np.sqrt(sse / len(y))), f"alpha={a:.3f},beta={b:.3f},gamma={g:.3f}")
-    else:
-        emit("holt_winters", last_period(y, m, h), float(np.std(y)), FALLBACK)
-    return out
-
-
-def model_forecasts_requests(requests: DataFrame, partitions: int) -> DataFrame:
-    """Fitted-model forecasts of every valid request; one too short for a model repeats its last season.
-
-    Each request is independent, so the rows are spread round-robin over
-    ``partitions`` tasks (one small shuffle of the request rows) and fitted
-    where they land.
-    """
-    valid = requests.filter("valid").select("list_id", "_prices", "horizon", "seasonal_m", "confidence",
-                                            "start_date")
+WINTERS = StructType().add("path", ArrayType(DoubleType()))
+for name in ("alpha", "beta", "gamma", "sse"):
+    WINTERS = WINTERS.add(name, DoubleType())
 
-    def fit_all(batches):
-        for pdf in batches:
-            rows = [r for _, row in pdf.iterrows() for r in _request_forecasts(row)]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in MODEL_FORECAST_SCHEMA.split(", ")])
 
-    return valid.repartition(partitions).mapInPandas(fit_all, MODEL_FORECAST_SCHEMA)
+@pandas_udf(WINTERS)
+def _holt_winters(prices: pd.Series, m: pd.Series, h: pd.Series) -> pd.DataFrame:
+    fits = [models.fit_holt_winters(np.asarray(y, float), int(m), int(h)) or (None,) * 5 for y, m, h in zip(prices, m, h)]
+    return pd.DataFrame(fits, columns=WINTERS.names)
+
+
+def model_forecasts_requests(requests: DataFrame) -> DataFrame:
+    """Forecasts of every valid request by seasonal ARIMA, the same with smoothed residuals, and Holt-Winters.
+
+    A request that a model can't be fitted to repeats its last season, as ``detail`` says. Bounds are not below zero.
+    """
+    valid = requests.filter("valid").select("list_id", F.col("_prices").alias("prices"), F.col("seasonal_m").alias("m"), "horizon", "start_date",
+                                            _two_sided_z("confidence").alias("z"))
+    order = ("prices", "m", "d", "seasonal_d", "coefficients")
+    fitted = choose_orders(valid).withColumns({
+        "arima": forecast_prices(*order, "horizon"), "smooth": _smoothed_residuals(*order), "winters": _holt_winters("prices", "m", "horizon"),
+        "label": order_label()})
+    n, mean = F.size("prices"), F.aggregate("prices", F.lit(0.0), lambda total, x: total + x) / F.size("prices")
+    spread = F.sqrt(F.aggregate("prices", F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean)) / n)
+    corrected = F.transform("arima", lambda x: F.greatest(x + F.col("smooth.level"), F.lit(0.0)))
+
+    def model(name, path, sigma, detail):
+        return F.struct(F.lit(name).alias("model"), path.alias("path"), F.when(path.isNull(), spread).otherwise(sigma).alias("sigma"),
+                        F.when(path.isNull(), FALLBACK).otherwise(detail).alias("detail"))
+
+    told = F.format_string("alpha=%.3f,beta=%.3f,gamma=%.3f", "winters.alpha", "winters.beta", "winters.gamma")
+    each = F.array(model("seasonal_arima", F.col("arima"), F.sqrt("sigma2"), F.col("label")),
+                   model("smoothed_hybrid", corrected, F.sqrt("sigma2"), F.format_string("alpha=%.2f", "smooth.alpha")),
+                   model("holt_winters", F.col("winters.path"), F.sqrt(F.col("winters.sse") / n), told))
+    steps = fitted.select("*", F.explode(each).alias("of")).select("*", F.explode(F.sequence(F.lit(1), F.col("horizon"))).alias("step"))
+    price = F.coalesce(F.get("of.path", F.col("step") - 1), last_season(F.col("prices"), F.col("m"), F.col("step") - 1))
+    half = F.col("z") * F.col("of.sigma")
+    return steps.select("list_id", "of.model", F.col("step").cast("int"), F.date_add("start_date", n - 1 + F.col("step")).alias("date"), price.alias("price"),
+                        F.greatest(price - half, F.lit(0.0)).alias("lower"), (price + half).alias("upper"), "of.detail")
 
 
 def forecast_price_lists_models(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal ARIMA, Holt-Winters and smoothed-hybrid forecasts of every valid price-list request."""
-    requests = S.validate_requests(read_table(spark, folder, "price_lists"))
-    return model_forecasts_requests(requests, spark.sparkContext.defaultParallelism)
+    checkpoint_root(spark)
+    return model_forecasts_requests(S.validate_requests(read_table(spark, folder, "price_lists")))
 
 
 # DuckDB reference SQL ---------------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import models, sarima
 from fareline.operators import crossval as C
+from fareline.operators.orders import choose_orders
 from fareline.plans import evaluation, price_lists, refresh, reports, stores, study
 from fareline.plans.models import eligible
 from fareline.plans.price_lists import model_forecasts_requests
@@ -48,6 +49,7 @@ def test_fold_windows_scale_by_the_fold_training_range(spark):
 
 
 def test_price_list_models_forecast_each_valid_request(spark):
+    checkpoint_root(spark)
     rng = np.random.default_rng(2)
     t = np.arange(120)
     long = 300 + 20 * np.sin(2 * np.pi * t / 7) + rng.normal(0, 2, 120)
@@ -57,13 +59,13 @@ def test_price_list_models_forecast_each_valid_request(spark):
         (2, "10,11,12,13,14,15,16,17,18,19,20,21", 5, 7, 0.95, dt.date(2024, 1, 1)),
         (3, "10,0,12,13,14,15,16,17,18,19,20", 5, 7, 0.95, None),
     ], "list_id long, prices string, horizon int, seasonal_m int, confidence double, start_date date")
-    got = model_forecasts_requests(validate_requests(lists), 4).toPandas()
+    got = model_forecasts_requests(validate_requests(lists)).toPandas()
     one = got[got["list_id"] == 1]
     assert sorted(one["model"].unique()) == ["holt_winters", "seasonal_arima", "smoothed_hybrid"]
     assert (one.groupby("model")["step"].max() == 14).all()
     arima = one[one["model"] == "seasonal_arima"].sort_values("step")
-    fit = sarima.select_order(np.round(long, 2), 7)
-    assert arima["price"].tolist() == pytest.approx(sarima.forecast(np.round(long, 2), fit, 14).tolist())
+    fit = choose_orders(spark.createDataFrame([(np.round(long, 2).tolist(), 7)], "prices array<double>, m int")).first()
+    assert arima["price"].tolist() == pytest.approx(sarima.forecast(np.round(long, 2), 7, fit.d, fit.seasonal_d, fit.coefficients, 14).tolist())
     assert arima["date"].iloc[0] == dt.date(2024, 1, 1) + dt.timedelta(days=120)
     assert 3 not in set(got["list_id"])
     short = got[(got["list_id"] == 2) & (got["model"] == "seasonal_arima")].sort_values("step")
