@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import columns as C
 from fareline.operators import clean, determinants
+from fareline.operators.quantiles import exact_quantiles
 from fareline.operators.series import ALL_SERIES
 from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
@@ -82,12 +83,12 @@ def last_bookings(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
 
 def describe_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptive statistics of cleaned unit prices in one row."""
+    checkpoint_root(spark)
     p = F.col("price_per_pax")
-    stats = cleaned_bookings(spark, folder).agg(
-        F.count(p).alias("n"), F.avg(p).alias("mean"), F.median(p).alias("median"),
-        F.stddev_samp(p).alias("sd"), F.min(p).alias("min"), F.max(p).alias("max"),
-        F.percentile(p, 0.25).alias("q1"), F.percentile(p, 0.75).alias("q3"),
-        F.skewness(p).alias("_g1"))
+    cleaned = cleaned_bookings(spark, folder).select("price_per_pax", F.lit(1).alias("_all")).checkpoint()
+    stats = cleaned.agg(F.lit(1).alias("_all"), F.count(p).alias("n"), F.avg(p).alias("mean"), F.stddev_samp(p).alias("sd"), F.min(p).alias("min"),
+                        F.max(p).alias("max"), F.skewness(p).alias("_g1"))
+    stats = stats.join(exact_quantiles(cleaned, "price_per_pax", {"q1": 0.25, "median": 0.5, "q3": 0.75}, "_all"), "_all", "left")
     n = F.col("n").cast("double")
     adjust = F.try_divide(F.sqrt(n * (n - 1)), n - 2)
     return stats.select(
