@@ -49,7 +49,8 @@ def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, h:
 
     The band half-width is 1.96 ARIMA residual deviations for all three
     models; where the ARIMA fit fails, the constant fallback stands in for
-    ARIMA and its band's deviation is used for the others.
+    ARIMA and its band's deviation is used for the others.  The fitted models
+    are saved below ``root``/models, from where they can be loaded.
     """
     eligible = eligible_series(series, MIN_DAYS)
     fits = _written(spark, M.arima_fits(eligible, h), f"{root}/arima-fits")
@@ -66,6 +67,13 @@ def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, h:
     windows = Q.scaled_windows(series)
     model = Q.train(windows)
     start = Q.last_windows(series).join(eligible.select("route").distinct(), "route", "left_semi")
+    model.save(f"{root}/models/price_model")
+    scaling = start.select("route", F.col("_lo").alias("price_min"), F.col("_hi").alias("price_max"))
+    scaling.write.parquet(f"{root}/models/scaling")
+    coefficients = fits.filter("horizon_day = 1").select("route", "phi", "theta", "sigma", "correction")
+    scaling.select("route").join(coefficients, "route", "left").write.parquet(f"{root}/models/arima")
+    lags = F.concat(F.lit("price_lag_"), Q.LOOKBACK - F.col("id"))
+    spark.range(Q.LOOKBACK).select(F.col("id").alias("position"), lags.alias("feature")).write.parquet(f"{root}/models/features")
     seq = Q.recursive_prices(model, start, h)
 
     parts = [arima.drop("sigma").withColumn("model", F.lit(MODELS[0])),
