@@ -1,13 +1,12 @@
 """Benchmark passages in documents, also with their numbers, names and units exchanged.
 
-Texts are compared as templates: numbers, names within a sentence and units behind a number become typed placeholders.
-Windows of template words are hash-joined with those of the benchmark, and a match counts only where each value of the
-benchmark is exchanged for one value throughout.
+Windows of words are hash-joined with those of the benchmark, in any case of letters: word for word, and as templates, in
+which numbers and units behind a number, or also names within a sentence, are typed placeholders. A match counts only where
+each value of the benchmark is exchanged for one value throughout.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -17,20 +16,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from .words import SYMBOLS, Words, slices, word_hash
+from .words import LOWER, SYMBOLS, Words, hash_spans, slices, word_hash
 
 WINDOW = 8  # words
+TOLD = 4  # words of a window that must be no placeholders
 ENOUGH = 13  # words of an item that a document must hold, or all of a shorter item
 INDEX_WORDS = 2_000_000  # benchmark words that go to all tasks at a time; a larger benchmark takes more passes
 
 UNITS = np.array(word_hash("mm cm m km in ft yd mi mile miles mg g kg t oz lb lbs ml l s sec min h hr hour hours day days week weeks month "
                            "months year years km2 m2 m3 mph kmh w kw kwh v c f percent dollar dollars euro euros cent cents usd eur"), np.uint64)
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
+LETTERS = np.array([ord(chr(c).lower()) if len(chr(c).lower()) == 1 else c for c in range(0x800)])
+LETTERS = np.where((LETTERS < 0x80) | (LETTERS >= 0x800), np.arange(0x800), LETTERS)  # lower case within two bytes of UTF-8
 
 
-def templates_of(texts: pa.Array) -> Iterator[tuple[int, Words, np.ndarray]]:
-    """Slices of a text column with the template word of each word: its hash, or its kind for a placeholder."""
+def fold_letters(words: Words) -> None:
+    """Hash words with accented, Greek or Cyrillic capitals as in lower case; A-Z are so already."""
+    data = words.data
+    at = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xDF))
+    code = (data[at].astype(np.int64) & 31) << 6 | data[at + 1] & 63
+    at, code = at[LETTERS[code] != code], LETTERS[code][LETTERS[code] != code]
+    if len(at):
+        lower = LOWER[data]
+        lower[at], lower[at + 1] = 0xC0 | code >> 6, 0x80 | code & 63
+        changed = np.unique(np.searchsorted(words.starts, at, "right") - 1)
+        words.hashes[changed] = hash_spans(lower, words.starts[changed], words.ends[changed])
+
+
+def kinds_of(texts: pa.Array) -> Iterator[tuple[int, Words, np.ndarray]]:
+    """Slices of a text column with the kind of each word: that of its placeholder, or 0 for a word that has none."""
     for first, words in slices(texts, lower=True, separators=SYMBOLS):
+        fold_letters(words)
         data, starts = np.concatenate([words.data, np.zeros(2, np.uint8)]), words.starts
         head, after = data[starts], data[starts + 1]
         number = (head >= 48) & (head <= 57)
@@ -38,19 +54,26 @@ def templates_of(texts: pa.Array) -> Iterator[tuple[int, Words, np.ndarray]]:
         follows = np.zeros(len(starts), bool)  # within a sentence: only blanks or a comma since the last word
         follows[1:] = (starts[1:] - words.ends[:-1] <= 2) & np.isin(data[words.ends[:-1]], list(b" ,"))
         follows[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
-        template = words.hashes.copy()
+        kinds = np.zeros(len(starts), np.uint64)
         unit = np.zeros(len(starts), bool)
-        unit[1:] = number[:-1] & np.isin(template[1:], UNITS) & follows[1:]
-        template[capital & follows], template[number], template[unit] = NAME, NUMBER, UNIT
-        yield first, words, template
+        unit[1:] = number[:-1] & np.isin(words.hashes[1:], UNITS) & follows[1:]
+        kinds[capital & follows], kinds[number], kinds[unit] = NAME, NUMBER, UNIT
+        yield first, words, kinds
 
 
-def windows_of(words: Words, template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the windows of which at least half the words are no placeholders."""
-    hashes, at = words.ngrams(WINDOW, template)
-    slots = np.concatenate([[0], np.cumsum(template <= UNIT)])
-    told = slots[at + WINDOW] - slots[at] <= WINDOW // 2
-    return hashes[told], at[told]
+def windows_of(words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of all windows word for word, and of those with values and enough other words as templates.
+
+    One template has placeholders for numbers and units, which any case of letters shows; the other for names as well.
+    """
+    parts = [words.ngrams(WINDOW)]
+    names = kinds == NAME
+    for slots, needed in (((kinds > 0) & ~names,) * 2, (kinds > 0, names)):
+        hashes, at = words.ngrams(WINDOW, np.where(slots, kinds, words.hashes))
+        count, has = (np.concatenate([[0], np.cumsum(marks)]) for marks in (slots, needed))
+        told = (count[at + WINDOW] - count[at] <= WINDOW - TOLD) & (has[at + WINDOW] > has[at])
+        parts.append((hashes[told], at[told]))
+    return np.concatenate([part[0] for part in parts]), np.concatenate([part[1] for part in parts])
 
 
 @dataclass
@@ -60,45 +83,61 @@ class Index:
     items: list
     item: np.ndarray  # of each word
     words: np.ndarray
-    template: np.ndarray
+    kinds: np.ndarray
     hashes: np.ndarray
     at: np.ndarray
+    needed: np.ndarray  # words of each item that a document must hold
 
     @classmethod
     def of(cls, rows: list[Row]) -> Index:
         items, parts, n = [row.item_id for row in rows], [], 0
-        for first, words, template in templates_of(pa.array([row.text for row in rows], pa.string())):
-            hashes, at = windows_of(words, template)
-            parts.append((first + words.rows(), words.hashes, template, hashes, at + n))
-            n += len(template)
+        for first, words, kinds in kinds_of(pa.array([row.text for row in rows], pa.string())):
+            hashes, at = windows_of(words, kinds)
+            parts.append((first + words.rows(), words.hashes, kinds, hashes, at + n))
+            n += len(kinds)
         joined = [np.concatenate([part[i] for part in parts]) if parts else np.zeros(0, np.uint64) for i in range(5)]
         order = np.argsort(joined[3])
-        return cls(items, joined[0], joined[1], joined[2], joined[3][order], joined[4][order])
-
-    def matches(self, words: Words, template: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Text, item, first word, matched words and exchanged values of each passage that a slice shares with an item."""
-        hashes, at = windows_of(words, template)
-        low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
-        hit = np.flatnonzero(high > low)
-        if not len(hit):
-            return
-        rows, found = words.rows(), defaultdict(set)
-        for place, a, b in zip(at[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
-            for own in self.at[a:b].tolist():  # the same shift in the same text: one passage
-                found[int(rows[place]), int(self.item[own]), place - own].update(range(place, place + WINDOW))
-        for (row, item, shift), places in found.items():
-            places = sorted(places)
-            slots = [p for p in places if template[p] <= UNIT]
-            pairs = {(int(self.words[p - shift]), int(words.hashes[p])) for p in slots}
-            if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-                changed = sum(a != b for a, b in pairs)
-                yield row, item, places[0] - int(words.bounds[row]), len(places), changed
+        needed = np.minimum(np.bincount(joined[0].astype(np.int64), minlength=len(items)), ENOUGH)
+        return cls(items, joined[0], joined[1], joined[2], joined[3][order], joined[4][order], needed)
+
+    def hits(self, words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all pairs of equal windows, in a slice and in the benchmark."""
+        hashes, at = windows_of(words, kinds)
+        low = np.searchsorted(self.hashes, hashes)
+        hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes) if len(self.hashes) else low[:0]
+        low, high = low[hit], np.searchsorted(self.hashes, hashes[hit], "right")
+        n = high - low
+        return np.repeat(at[hit], n), self.at[np.repeat(high - n.cumsum(), n) + np.arange(n.sum())]
+
+    def matches(self, words: Words, kinds: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """For each text and item that share a passage, the longest: its words, minus its first word, exchanged values."""
+        place, own = self.hits(words, kinds)
+        if not len(place):
+            return {}
+        row, item, shift = words.rows()[place], self.item[own], place - own  # the same shift in the same text: one passage
+        order = np.lexsort((place, shift, item, row))
+        place, row, item, shift = place[order], row[order], item[order], shift[order]
+        starts = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0)]))
+        ends = np.append(starts[1:], len(place))
+        adds = np.minimum(np.diff(place, append=0), WINDOW)  # words up to the passage's next window
+        adds[ends - 1] = WINDOW
+        found: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for a, b in zip(starts, ends):
+            if adds[a:b].sum() < self.needed[item[a]]:
+                continue
+            places = np.unique(place[a:b, None] + np.arange(WINDOW))
+            theirs, slots = self.words[places - shift[a]], self.kinds[places - shift[a]] > 0
+            pairs = set(zip(theirs[slots].tolist(), words.hashes[places][slots].tolist()))
+            if len({x for x, _ in pairs}) == len(pairs) == len({y for _, y in pairs}):
+                key, changed = (int(row[a]), int(item[a])), sum(x != y for x, y in pairs)
+                found[key] = max(found.get(key, (0, 0, 0)), (len(places), int(words.bounds[row[a]] - places[0]), changed))
+        return found
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`doc_id` and `item_id` of each document that holds a benchmark passage, one row for each pair.
 
-    `n_matched` counts the passage's words that agree as templates, at least `ENOUGH` of them or the whole of a shorter
+    `n_matched` counts the passage's words that agree, also as templates, at least `ENOUGH` of them or the whole of a shorter
     item; `n_exchanged` counts its values that the document exchanges for others; `first_word` is where it starts. Null
     and empty texts match nothing, and neither do items of fewer than `WINDOW` words. Rows that repeat an id give one
     row for each pair of ids.
@@ -117,16 +156,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, index: Index) -> DataFrame:
-    sizes = np.bincount(index.item.astype(np.int64), minlength=len(index.items)) if len(index.items) else []
     sent = docs.sparkSession.sparkContext.broadcast(index)  # at most INDEX_WORDS words
 
     @F.arrow_udf("array<struct<item:long,first_word:long,n_matched:long,n_exchanged:long>>")
     def search(texts: pa.Array) -> pa.Array:
         passages: list[list[dict]] = [[] for _ in range(len(texts))]
-        for first, words, template in templates_of(texts):
-            for row, item, start, n, changed in sent.value.matches(words, template):
-                if n >= min(ENOUGH, sizes[item]):
-                    passages[first + row].append({"item": item, "first_word": start, "n_matched": n, "n_exchanged": changed})
+        for first, words, kinds in kinds_of(texts):
+            for (row, item), (n, start, changed) in sent.value.matches(words, kinds).items():
+                passages[first + row].append({"item": item, "first_word": -start, "n_matched": n, "n_exchanged": changed})
         fields = [(c, pa.int64()) for c in ("item", "first_word", "n_matched", "n_exchanged")]
         return pa.array(passages, pa.list_(pa.struct(fields)))
 

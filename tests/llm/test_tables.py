@@ -102,3 +102,15 @@ def test_benchmark_passages_also_with_exchanged_values(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(900, 1), (901, 1), (None, 1), (904, 5)} and len(found) == 4
     assert {r.doc_id: r.n_exchanged > 0 for r in found} == {900: False, 901: True, None: False, 904: False}
     assert find_benchmark_passages(table(spark, rows), items.limit(0)).count() == 0
+
+
+def passages(spark, texts, items):
+    """The pairs of places in `texts` and `items` of which the text holds a passage of the item."""
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in find_benchmark_passages(table(spark, list(enumerate(texts))), items).collect()}
+
+
+def test_benchmark_passages_in_another_case(spark):
+    item = "In the old town of Ávila, Maria and Örjan counted 35 storks near the river before the first snow fell"
+    texts = [item.upper(), item.lower(), "so " + item.upper().replace("35", "48"), item.swapcase(), "IN THE OLD TOWN NOBODY COUNTED STORKS"]
+    assert passages(spark, texts, [item]) == {(0, 0), (1, 0), (2, 0), (3, 0)}
