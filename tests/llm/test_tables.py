@@ -114,3 +114,11 @@ def test_benchmark_passages_in_another_case(spark):
     item = "In the old town of Ávila, Maria and Örjan counted 35 storks near the river before the first snow fell"
     texts = [item.upper(), item.lower(), "so " + item.upper().replace("35", "48"), item.swapcase(), "IN THE OLD TOWN NOBODY COUNTED STORKS"]
     assert passages(spark, texts, [item]) == {(0, 0), (1, 0), (2, 0), (3, 0)}
+
+
+def test_benchmark_passages_of_numbers_and_names(spark):
+    items = ["12 + 7 + 31 + 5 + 88 + 46 + 9 + 70 + 23 + 64 + 15 + 2 + 39 + 51 + 8 + 17 + 90 + 33",
+             "Guests: Anna, Boris, Clara, David, Emma, Felix, Greta, Hugo, Ida, Jonas, Karla, Leo, Mia, Nils"]
+    others = ["13 + 8 + 32 + 6 + 89 + 47 + 10 + 71 + 24 + 65 + 16 + 3 + 40 + 52 + 9 + 18 + 91 + 34",
+              "Guests: Olga, Paul, Rosa, Simon, Tilda, Udo, Vera, Willi, Xenia, Yann, Zoe, Arne, Berta, Carl"]
+    assert passages(spark, ["Add " + items[0] + " now.", items[1], *others], items) == {(0, 0), (1, 1)}
