@@ -43,39 +43,62 @@ def fold_letters(words: Words) -> None:
         words.hashes[changed] = hash_spans(lower, words.starts[changed], words.ends[changed])
 
 
+def capitals(words: Words) -> np.ndarray:
+    """Mark the words that start with a capital."""
+    data = np.concatenate([words.data, np.zeros(2, np.uint8)])
+    head, after = data[words.starts], data[words.starts + 1]
+    return ((head >= 65) & (head <= 90)) | ((head == 0xC3) & (after >= 0x80) & (after <= 0x9E))
+
+
 def kinds_of(texts: pa.Array) -> Iterator[tuple[int, Words, np.ndarray]]:
     """Slices of a text column with the kind of each word: that of its placeholder, or 0 for a word that has none."""
     for first, words in slices(texts, lower=True, separators=SYMBOLS):
         fold_letters(words)
-        data, starts = np.concatenate([words.data, np.zeros(2, np.uint8)]), words.starts
-        head, after = data[starts], data[starts + 1]
-        number = (head >= 48) & (head <= 57)
-        capital = ((head >= 65) & (head <= 90)) | ((head == 0xC3) & (after >= 0x80) & (after <= 0x9E))
+        data, starts = words.data, words.starts
+        number = (data[starts] >= 48) & (data[starts] <= 57)
         follows = np.zeros(len(starts), bool)  # within a sentence: only blanks or a comma since the last word
         follows[1:] = (starts[1:] - words.ends[:-1] <= 2) & np.isin(data[words.ends[:-1]], list(b" ,"))
         follows[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
         kinds = np.zeros(len(starts), np.uint64)
         unit = np.zeros(len(starts), bool)
         unit[1:] = number[:-1] & np.isin(words.hashes[1:], UNITS) & follows[1:]
-        kinds[capital & follows], kinds[number], kinds[unit] = NAME, NUMBER, UNIT
+        kinds[capitals(words) & follows], kinds[number], kinds[unit] = NAME, NUMBER, UNIT
         yield first, words, kinds
 
 
-def windows_of(words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of all windows word for word, and of those with values and enough other words as templates.
+def windows_of(words: Words, kinds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of all windows of n words, word for word, and of those with values and enough other words as templates.
 
     One template has placeholders for numbers and units, which any case of letters shows; the other for names as well.
     """
-    parts = [words.ngrams(WINDOW)]
+    parts = [words.ngrams(n)]
     names = kinds == NAME
     for slots, needed in (((kinds > 0) & ~names,) * 2, (kinds > 0, names)):
-        hashes, at = words.ngrams(WINDOW, np.where(slots, kinds, words.hashes))
+        hashes, at = words.ngrams(n, np.where(slots, kinds, words.hashes))
         count, has = (np.concatenate([[0], np.cumsum(marks)]) for marks in (slots, needed))
-        told = (count[at + WINDOW] - count[at] <= WINDOW - TOLD) & (has[at + WINDOW] > has[at])
+        told = (count[at + n] - count[at] <= n - TOLD) & (has[at + n] > has[at])
         parts.append((hashes[told], at[told]))
     return np.concatenate([part[0] for part in parts]), np.concatenate([part[1] for part in parts])
 
 
+def item_windows(words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the windows of benchmark items; an item shorter than a window is one of its own length.
+
+    Behind other words, the first word of an item may look like a name or a unit, so its window is also taken as such.
+    """
+    sizes, firsts, parts = np.diff(words.bounds), np.zeros(len(kinds), bool), []
+    firsts[words.bounds[:-1][sizes > 0]] = True
+    widths = np.minimum(sizes, WINDOW)[words.rows()]
+    for n in np.unique(widths):
+        hashes, at = windows_of(words, kinds, n)
+        parts.append((hashes[widths[at] == n], at[widths[at] == n]))
+        for kind, like in ((NAME, capitals(words)), (UNIT, np.isin(words.hashes, UNITS))):
+            other = firsts & like & (kinds == 0)
+            hashes, at = windows_of(words, np.where(other, kind, kinds), n)
+            parts.append((hashes[other[at] & (widths[at] == n)], at[other[at] & (widths[at] == n)]))
+    return tuple(np.concatenate([part[i] for part in parts]) if parts else np.zeros(0, kind) for i, kind in enumerate((np.uint64, np.int64)))
+
+
 @dataclass
 class Index:
     """The windows of some benchmark items, sorted by hash, and the words that they stand in."""
@@ -92,7 +115,7 @@ class Index:
     def of(cls, rows: list[Row]) -> Index:
         items, parts, n = [row.item_id for row in rows], [], 0
         for first, words, kinds in kinds_of(pa.array([row.text for row in rows], pa.string())):
-            hashes, at = windows_of(words, kinds)
+            hashes, at = item_windows(words, kinds)
             parts.append((first + words.rows(), words.hashes, kinds, hashes, at + n))
             n += len(kinds)
         joined = [np.concatenate([part[i] for part in parts]) if parts else np.zeros(0, np.uint64) for i in range(5)]
@@ -102,9 +125,12 @@ class Index:
 
     def hits(self, words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of all pairs of equal windows, in a slice and in the benchmark."""
-        hashes, at = windows_of(words, kinds)
+        parts = [windows_of(words, kinds, n) for n in np.unique(np.minimum(self.needed[self.needed > 0], WINDOW))]
+        if not parts:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        hashes, at = (np.concatenate([part[i] for part in parts]) for i in range(2))
         low = np.searchsorted(self.hashes, hashes)
-        hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes) if len(self.hashes) else low[:0]
+        hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes)
         low, high = low[hit], np.searchsorted(self.hashes, hashes[hit], "right")
         n = high - low
         return np.repeat(at[hit], n), self.at[np.repeat(high - n.cumsum(), n) + np.arange(n.sum())]
@@ -119,16 +145,19 @@ class Index:
         place, row, item, shift = place[order], row[order], item[order], shift[order]
         starts = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0)]))
         ends = np.append(starts[1:], len(place))
-        adds = np.minimum(np.diff(place, append=0), WINDOW)  # words up to the passage's next window
-        adds[ends - 1] = WINDOW
+        widths = np.minimum(self.needed[item], WINDOW)
+        adds = np.minimum(np.diff(place, append=0), widths)  # words up to the passage's next window
+        adds[ends - 1] = widths[ends - 1]
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         for a, b in zip(starts, ends):
             if adds[a:b].sum() < self.needed[item[a]]:
                 continue
-            places = np.unique(place[a:b, None] + np.arange(WINDOW))
+            places = np.unique(place[a:b, None] + np.arange(widths[a]))
+            agree = (self.kinds[places - shift[a]] > 0) | (self.words[places - shift[a]] == words.hashes[places])
+            places = places[agree]  # not an item's first word that only looked like the same kind
             theirs, slots = self.words[places - shift[a]], self.kinds[places - shift[a]] > 0
             pairs = set(zip(theirs[slots].tolist(), words.hashes[places][slots].tolist()))
-            if len({x for x, _ in pairs}) == len(pairs) == len({y for _, y in pairs}):
+            if len(places) >= self.needed[item[a]] and len({x for x, _ in pairs}) == len(pairs) == len({y for _, y in pairs}):
                 key, changed = (int(row[a]), int(item[a])), sum(x != y for x, y in pairs)
                 found[key] = max(found.get(key, (0, 0, 0)), (len(places), int(words.bounds[row[a]] - places[0]), changed))
         return found
@@ -139,8 +168,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `n_matched` counts the passage's words that agree, also as templates, at least `ENOUGH` of them or the whole of a shorter
     item; `n_exchanged` counts its values that the document exchanges for others; `first_word` is where it starts. Null
-    and empty texts match nothing, and neither do items of fewer than `WINDOW` words. Rows that repeat an id give one
-    row for each pair of ids.
+    and empty texts match nothing. Rows that repeat an id give one row for each pair of ids.
     """
     items = benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.length("text") / 4)).first()[0] or 0  # an upper estimate of its words

@@ -122,3 +122,12 @@ def test_benchmark_passages_of_numbers_and_names(spark):
     others = ["13 + 8 + 32 + 6 + 89 + 47 + 10 + 71 + 24 + 65 + 16 + 3 + 40 + 52 + 9 + 18 + 91 + 34",
               "Guests: Olga, Paul, Rosa, Simon, Tilda, Udo, Vera, Willi, Xenia, Yann, Zoe, Arne, Berta, Carl"]
     assert passages(spark, ["Add " + items[0] + " now.", items[1], *others], items) == {(0, 0), (1, 1)}
+
+
+def test_short_benchmark_items_match_as_a_whole(spark):
+    items = ["What is the capital of France?", "The river runs past the old mill and then down to sea",
+             "The train took 35 people from here to the town", "Hours after 9 the last boat left our harbour"]
+    texts = ["Quiz: what is the capital of France? Paris.", "before it The river runs past the old mill and then down to sea",
+             "before it The train took 48 people from here to the town", "about 20 hours after 10 the last boat left our harbour",
+             "Surely Paris is the capital of France.", "The river runs past the old mill and then down", "before it This train took 48 people from here to the town"]
+    assert passages(spark, texts, items) == {(0, 0), (1, 1), (2, 2), (3, 3)}
