@@ -1,8 +1,8 @@
 """Benchmark passages in documents, also with their numbers, names and units exchanged.
 
 Windows of words are hash-joined with those of the benchmark, in any case of letters: word for word, and as templates, in
-which numbers and units behind a number, or also names within a sentence, are typed placeholders. A match counts only where
-each value of the benchmark is exchanged for one value throughout.
+which numbers and units behind a number, or also names within a sentence, are typed placeholders. A match counts as far as
+each value of the benchmark is exchanged for one value; where one is exchanged for a second, another part begins.
 """
 
 from __future__ import annotations
@@ -99,6 +99,21 @@ def item_windows(words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return tuple(np.concatenate([part[i] for part in parts]) if parts else np.zeros(0, kind) for i, kind in enumerate((np.uint64, np.int64)))
 
 
+def longest_part(pairs: list[tuple[int, int]], slots: list[bool]) -> tuple[int, int]:
+    """First and last + 1 of the longest run of word pairs in which each value stands for one value, both ways."""
+    first, best = 0, (0, 0)
+    last: tuple[dict, dict] = ({}, {})  # each value's last partner and its place
+    for i, (pair, slot) in enumerate(zip(pairs, slots)):
+        for seen, value, partner in zip(last, pair, pair[::-1]) if slot else ():
+            before, at = seen.get(value, (partner, i))
+            if before != partner:
+                first = max(first, at + 1)
+            seen[value] = partner, i
+        if i + 1 - first > best[1] - best[0]:
+            best = first, i + 1
+    return best
+
+
 @dataclass
 class Index:
     """The windows of some benchmark items, sorted by hash, and the words that they stand in."""
@@ -155,11 +170,11 @@ class Index:
             places = np.unique(place[a:b, None] + np.arange(widths[a]))
             agree = (self.kinds[places - shift[a]] > 0) | (self.words[places - shift[a]] == words.hashes[places])
             places = places[agree]  # not an item's first word that only looked like the same kind
-            theirs, slots = self.words[places - shift[a]], self.kinds[places - shift[a]] > 0
-            pairs = set(zip(theirs[slots].tolist(), words.hashes[places][slots].tolist()))
-            if len(places) >= self.needed[item[a]] and len({x for x, _ in pairs}) == len(pairs) == len({y for _, y in pairs}):
-                key, changed = (int(row[a]), int(item[a])), sum(x != y for x, y in pairs)
-                found[key] = max(found.get(key, (0, 0, 0)), (len(places), int(words.bounds[row[a]] - places[0]), changed))
+            pairs = list(zip(self.words[places - shift[a]].tolist(), words.hashes[places].tolist()))
+            low, high = longest_part(pairs, (self.kinds[places - shift[a]] > 0).tolist())
+            if high - low >= self.needed[item[a]]:
+                key, changed = (int(row[a]), int(item[a])), sum(x != y for x, y in set(pairs[low:high]))
+                found[key] = max(found.get(key, (0, 0, 0)), (high - low, int(words.bounds[row[a]] - places[low]), changed))
         return found
 
 

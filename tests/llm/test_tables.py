@@ -94,13 +94,13 @@ def test_url_rules_and_aliases(spark):
 def test_benchmark_passages_also_with_exchanged_values(spark):
     question = "A train leaves the station at 9 with 120 people and stops after 35 km, where Anna and 12 others leave it. How many of the 120 stay?"
     other = question.replace("120", "77").replace("35 km", "8 miles").replace("Anna", "Boris").replace("12 ", "5 ").replace("at 9", "at 4")
-    torn = question.replace("with 120", "with 77")  # one value of the question becomes two: another question
+    torn = question.replace("with 120", "with 77")  # one value becomes two; up to the second, the words still match
     rows = [*ROWS, (900, "Some text first. " + question + " And more."), (901, "again " + other), (902, torn), (903, question[: len(question) // 4]),
             (None, question), (900, "Some text first. " + question + " And more.")]
     items = spark.createDataFrame([(1, question), (2, None), (3, ""), (4, "too short"), (5, "ten plain words of which a document must hold all")], "item_id long, text string")
     found = find_benchmark_passages(table(spark, rows + [(904, "ten plain words of which a document must hold all")], item_id=3), items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(900, 1), (901, 1), (None, 1), (904, 5)} and len(found) == 4
-    assert {r.doc_id: r.n_exchanged > 0 for r in found} == {900: False, 901: True, None: False, 904: False}
+    assert {(r.doc_id, r.item_id) for r in found} == {(900, 1), (901, 1), (902, 1), (None, 1), (904, 5)} and len(found) == 5
+    assert {r.doc_id: r.n_exchanged > 0 for r in found} == {900: False, 901: True, 902: True, None: False, 904: False}
     assert find_benchmark_passages(table(spark, rows), items.limit(0)).count() == 0
 
 
@@ -131,3 +131,11 @@ def test_short_benchmark_items_match_as_a_whole(spark):
              "before it The train took 48 people from here to the town", "about 20 hours after 10 the last boat left our harbour",
              "Surely Paris is the capital of France.", "The river runs past the old mill and then down", "before it This train took 48 people from here to the town"]
     assert passages(spark, texts, items) == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
+def test_benchmark_passages_around_an_inconsistent_value(spark):
+    items = ["In 2019 the old mill by the river was sold to a baker from the next town, who since 2019 has ground all of his own flour there",
+             "He has 5 apples, she has 5 pears, they want 5 plums, we sell 5 figs and you eat 5 nuts"]
+    torn = items[0].replace("since 2019", "since 2018")
+    other = "He has 6 apples, she has 7 pears, they want 8 plums, we sell 9 figs and you eat 4 nuts"  # no value stays one value
+    assert passages(spark, [torn, torn.replace("2019", "1977"), other, items[1].replace("5", "6")], items) == {(0, 0), (1, 0), (3, 1)}
