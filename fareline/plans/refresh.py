@@ -7,7 +7,7 @@ successful runs against the actuals by segment,
 and write the run's audit events.
 
 The results go to a folder that holds the same tables as a data folder, so every report runs on it. A refresh only
-appends to them, and rescores only the runs that new actuals concern. The ``SUCCESS`` event is written last, so a run
+appends to them, and scores itself and the runs that actuals without scores concern. The ``SUCCESS`` event is written last, so a run
 that stops half way is never published.
 """
 
@@ -133,15 +133,18 @@ def _publish(spark: SparkSession, folder: str, h: int, run_id: str, work: str, r
     new = three_model_forecasts(spark, series, work, h).withColumn("run_id", F.lit(run_id)).withColumn("generated_at", generated)
     store.append(spark, new.select(*store.FORECAST_COLUMNS), f"{results}/forecast_rows.parquet", "forecast_row")
 
-    actuals_path = f"{results}/actuals_feed.parquet"
-    stored = store.read_store(spark, actuals_path)
-    reports = _written(spark, store.new_reports(read_table(spark, folder, "actuals_feed"), stored), f"{work}/new-actuals")
-    days = reports.select("route", F.col("departure_date").alias("forecast_date"))
-    concerned = read_table(spark, results, "forecast_rows").join(days, ["route", "forecast_date"], "left_semi").select("run_id").distinct()
-    ok_runs = successful_runs(spark, results).union(spark.createDataFrame([(run_id,)], "run_id string"))
-    scored = forecast_store(spark, results, concerned.join(ok_runs, "run_id", "left_semi"))
-    actuals = store.first_reports(reports if stored is None else stored.select(*store.REPORT_COLUMNS).unionByName(reports))
+    store.insert_new_actuals(spark, f"{results}/actuals_feed.parquet", read_table(spark, folder, "actuals_feed"))
+    actuals = store.first_reports(read_table(spark, results, "actuals_feed"))
+    # Actuals also come from other jobs between two refreshes, so the days that scores cover are kept by themselves.
+    days, covered = actuals.select(*store.ACTUALS_KEY).dropna(), store.read_store(spark, f"{results}/scored_days.parquet")
+    days = days if covered is None else days.join(covered, store.ACTUALS_KEY, "left_anti")
+    days = _written(spark, days, f"{work}/unscored-days")
+    concerned = read_table(spark, results, "forecast_rows").join(
+        days.withColumnRenamed("departure_date", "forecast_date"), ["route", "forecast_date"], "left_semi").select("run_id")
+    this_run = spark.createDataFrame([(run_id,)], "run_id string")
+    chosen = concerned.join(successful_runs(spark, results), "run_id", "left_semi").union(this_run).distinct()
+    scored = forecast_store(spark, results, chosen)
     metrics = evaluation.segmented_metrics(evaluation.match_actuals(actuals, scored)).withColumn("computed_at", generated)
     store.append(spark, metrics.select(*store.METRIC_COLUMNS), f"{results}/metric_rows.parquet", "metric_row")
-    store.append(spark, reports, actuals_path)  # after the scores, so that a run repeated after a stop scores them too
+    store.append(spark, days, f"{results}/scored_days.parquet")  # after the scores, so that a run repeated after a stop scores them too
     return clean.cleaning_counts(classified).first().asDict()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fareline.functions import models, sarima
 from fareline.operators import crossval as C
 from fareline.operators.orders import choose_orders
+from fareline.operators import store
 from fareline.plans import evaluation, price_lists, refresh, reports, stores, study
 from fareline.plans.models import eligible
 from fareline.plans.price_lists import model_forecasts_requests
@@ -114,3 +115,28 @@ def test_a_refresh_that_breaks_off_is_logged_as_failed(spark, sf0001, monkeypatc
         refresh.refresh_forecasts(spark, sf0001, store_path=path)
     newest = stores.recent_runs(spark, path, 1).first()
     assert newest.status == "FAILED" and newest.error_message == "no bookings today"
+
+
+def test_actuals_that_other_jobs_stored_are_scored(spark, sf0001, monkeypatch):
+    path = new_work_dir(spark, "test-results")
+    late = dt.date(2050, 1, 1)
+    actuals = stores.actuals_store(spark, sf0001).select("route", "departure_date").dropna()
+    route = actuals.agg(F.min("route")).first()[0]
+    days = actuals.union(spark.createDataFrame([(route, late)], actuals.schema))
+    made_up = days.select("route", F.col("departure_date").alias("forecast_date"), F.lit(1).alias("horizon_day"), F.lit("ARIMA").alias("model"),
+                          *[F.lit(100.0).alias(c) for c in ("predicted_price", "lower_ci_95", "upper_ci_95")])
+    monkeypatch.setattr(refresh, "three_model_forecasts", lambda *args: made_up)
+
+    def scored(run_id):
+        rows = stores.metric_store(spark, path).filter((F.col("run_id") == run_id) & (F.col("route") == route))
+        return rows.agg(F.max("n_obs")).first()[0]
+
+    stores.load_actuals(spark, sf0001, f"{path}/actuals_feed.parquet")
+    first = refresh.refresh_forecasts(spark, sf0001, store_path=path).first()["run_id"]
+    n = actuals.filter(F.col("route") == route).count()
+    assert scored(first) == n  # all of its days had actuals before it
+    report = spark.createDataFrame([(10**9, dt.datetime(2050, 1, 2), route, late, 120.0, 5, 1)],
+                                   "feed_row long, received_at timestamp, route string, departure_date date, actual_price double, booking_window int, departure_month int")
+    store.insert_new_actuals(spark, f"{path}/actuals_feed.parquet", report)
+    second = refresh.refresh_forecasts(spark, sf0001, store_path=path).first()["run_id"]
+    assert scored(first) == scored(second) == n + 1
