@@ -6,8 +6,12 @@ fragment, tracking parameters and the like.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from .components import connected_components
 
@@ -38,17 +42,27 @@ def address(url: Column) -> Column:
     return F.concat_ws("", host, F.regexp_replace(url_path(url), r"/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)))
 
 
+@F.arrow_udf(StringType())
+def full_url(urls: pa.Array, links: pa.Array) -> pa.Array:
+    """Each link read against the URL of its page; null where it is malformed."""
+    def joined(url: str, link: str) -> str | None:
+        try:
+            return urljoin(url, link)
+        except ValueError:
+            return None
+
+    return pa.array([joined(*pair) for pair in zip(urls.to_pylist(), links.to_pylist())], pa.string())
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """Edges `a`, `b` between a page's address and those that it names as canonical or redirects to.
+    """Edges `a`, `b` between a page's address and those that it names as canonical or redirects to, and their URL, `target`.
 
-    A relative link is read against the page's host; a URL without `://` has no address and no edges.
+    A relative link is read against the page's URL; a URL without `://` has no address and no edges.
     """
     target = lambda pattern, word: F.when(F.col("html").contains(word), F.regexp_extract("html", pattern, 1))
     links = pages.filter(F.instr("url", "://") > 0).select("url", F.explode(F.array(target(CANONICAL, "canonical"), target(REDIRECT, "refresh"))).alias("link"))
-    links = links.filter("link <> ''")
-    full = F.when(F.instr("link", "://") > 0, F.col("link")).otherwise(
-        F.concat(F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0), F.when(F.col("link").startswith("/"), "").otherwise("/"), F.col("link")))
-    return links.select(address(F.col("url")).alias("a"), address(full).alias("b"))
+    full = links.filter("link <> ''").select("url", full_url("url", "link").alias("target")).filter("instr(target, '://') > 0")
+    return full.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"), "target")
 
 
 def rule_of(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -69,17 +83,18 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | DataFrame =
     """`page_id`, `host`, `path`, `rule` and `verdict` of each page.
 
     A page's own rule decides. Without one, a page is blocked when a rule blocks one of its aliases and none allows
-    one, else allowed. A null URL, or one without `://`, has an empty host and path, no rule and no alias, and is
+    one, else allowed; an alias that a page only links to need not be a page itself. A null URL, or one without `://`, has an empty host and path, no rule and no alias, and is
     allowed. `rules` are host, path and verdict of each rule, as a list or as a DataFrame with the columns `rule_host`,
     `rule_path` and `rule_verdict`.
     """
     if not isinstance(rules, DataFrame):
         rules = pages.sparkSession.createDataFrame(rules, "rule_host string, rule_path string, rule_verdict string")
-    urls = pages.select("url").filter("url IS NOT NULL").distinct()
+    edges = alias_edges(pages).checkpoint()
+    urls = pages.select("url").filter("url IS NOT NULL").union(edges.select("target")).distinct()
     urls = urls.select("url", url_host("url").alias("host"), url_path("url").alias("path"),
                        F.when(F.instr("url", "://") > 0, address(F.col("url"))).alias("address"))
     ruled = rule_of(urls, rules).checkpoint()
-    groups = connected_components(alias_edges(pages)).withColumnRenamed("node", "address")
+    groups = connected_components(edges).withColumnRenamed("node", "address")
     grouped = ruled.join(groups, "address", "left").withColumn("alias", F.coalesce("component", "address"))
     named = grouped.filter("alias IS NOT NULL").groupBy("alias").agg(F.min("own").alias("spread"))  # 'allow' sorts before 'block'
     verdict = F.coalesce("own", "spread", F.lit("allow"))

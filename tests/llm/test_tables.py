@@ -139,3 +139,18 @@ def test_benchmark_passages_around_an_inconsistent_value(spark):
     torn = items[0].replace("since 2019", "since 2018")
     other = "He has 6 apples, she has 7 pears, they want 8 plums, we sell 9 figs and you eat 4 nuts"  # no value stays one value
     assert passages(spark, [torn, torn.replace("2019", "1977"), other, items[1].replace("5", "6")], items) == {(0, 0), (1, 0), (3, 1)}
+
+
+def verdicts(spark, pages):
+    """The verdict of each (url, html) in order."""
+    checkpoint_root(spark)
+    found = judge_urls(spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")).collect()
+    return [r.verdict for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_url_rules_reach_pages_by_links_to_other_addresses(spark):
+    link, redirect = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = [("http://a.net/1", link % "http://x.com/de/9"), ("http://b.net/1", redirect % "//x.com/de/8"), ("http://c.net/1", link % "http://x.com/en/"),
+             ("http://c.net/2", link % "mailto:someone"), ("http://c.net/3", link % "http://[x.com/de/"), ("http://x.com/a/b", link % "../de/7"),
+             ("http://x.com/a/c", link % "de/7"), ("http://d.net/1", link % "http://x.com/fr/5"), ("http://d.net/1", redirect % "http://x.com/de/5")]
+    assert verdicts(spark, pages) == ["block", "block", "allow", "allow", "allow", "block", "allow", "allow", "allow"]
