@@ -21,7 +21,7 @@ RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org"
 
 TRACKING = r"(?i)^(utm_[^=]*|ref|fbclid|gclid)(=|$)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*([^"'\s>]+)"""
+REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*["']?([^"'\s>]+)"""
 
 
 def url_host(url: str | Column) -> Column:
@@ -59,8 +59,8 @@ def alias_edges(pages: DataFrame) -> DataFrame:
 
     A relative link is read against the page's URL; a URL without `://` has no address and no edges.
     """
-    target = lambda pattern, word: F.when(F.col("html").contains(word), F.regexp_extract("html", pattern, 1))
-    links = pages.filter(F.instr("url", "://") > 0).select("url", F.explode(F.array(target(CANONICAL, "canonical"), target(REDIRECT, "refresh"))).alias("link"))
+    links = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REDIRECT)])
+    links = pages.filter(F.instr("url", "://") > 0).select("url", F.explode(links).alias("link"))
     full = links.filter("link <> ''").select("url", full_url("url", "link").alias("target")).filter("instr(target, '://') > 0")
     return full.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"), "target")
 

@@ -154,3 +154,9 @@ def test_url_rules_reach_pages_by_links_to_other_addresses(spark):
              ("http://c.net/2", link % "mailto:someone"), ("http://c.net/3", link % "http://[x.com/de/"), ("http://x.com/a/b", link % "../de/7"),
              ("http://x.com/a/c", link % "de/7"), ("http://d.net/1", link % "http://x.com/fr/5"), ("http://d.net/1", redirect % "http://x.com/de/5")]
     assert verdicts(spark, pages) == ["block", "block", "allow", "allow", "allow", "block", "allow", "allow", "allow"]
+
+
+def test_links_in_any_case_and_quotes_are_read(spark):
+    pages = [("http://a.net/1", '<META HTTP-EQUIV="Refresh" CONTENT="0; URL=http://x.com/de/1">'), ("http://b.net/1", '<LINK REL="CANONICAL" HREF="http://x.com/de/2">'),
+             ("http://c.net/1", """<meta http-equiv="refresh" content="0; url='http://x.com/de/3'">"""), ("http://d.net/1", "<p>Refresh: http://x.com/de/4</p>")]
+    assert verdicts(spark, pages) == ["block", "block", "block", "allow"]
