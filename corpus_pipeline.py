@@ -18,9 +18,14 @@ from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
 
+def by_key(docs: DataFrame) -> DataFrame:
+    """The texts with their rows' keys as ids."""
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that fail no quality rule."""
-    return quality_ledger(docs).filter(passes(STRICT)).select(docs.columns)
+    """Documents that fail no quality rule, each with a `row_key` by which later stages decide; a `doc_id` may repeat or be null."""
+    return quality_ledger(docs).filter(passes(STRICT)).select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,14 +36,16 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; documents without words all stay."""
-    doomed = similar_documents(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(doomed, "doc_id", "left_anti").select(docs.columns)
+    groups = similar_documents(by_key(docs)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return docs.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = find_benchmark_passages(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = find_benchmark_passages(by_key(docs), read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
