@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
-from . import benchmark, licenses, lines, overlap, pieces, quality, repeats, shards, tokens, urls
+from . import benchmark, hamming, licenses, lines, negatives, overlap, pieces, quality, repeats, runs, shards, tokens, urls
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,24 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components: Jaccard similarity of at least 0.75 over sets of five words."""
     return overlap.similar_documents(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Close copies, of which one is kept: Jaccard similarity of at least 0.85 over sets of three words."""
+    return hamming.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth vector, at 30 to 90 hundredths of its score."""
+    return negatives.hard_negatives(negatives.whole_vectors(embeddings), F.col("vec_id") % 100 == 0)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of each document, the run with the most periods, and digests of all runs and of what is left."""
+    found = runs.periodic_runs(docs.select("doc_id", "text"))
+    rank = "array_max(transform(runs, r -> struct(r.length / r.period AS periods, -r.start AS start, -r.period AS period, r.length AS length)))"
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    top = found.withColumns({"top": F.expr(rank), "runs_sha256": F.sha2(listed, 256), "collapsed_sha256": F.sha2("collapsed", 256)})
+    return top.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.start")).alias("start"), "top.length", (-F.col("top.period")).alias("period"),
+                      F.expr("1000 * top.length div -top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

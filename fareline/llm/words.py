@@ -84,6 +84,19 @@ class Words:
         """The words from `first` up to `last`, joined by single blanks."""
         return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.starts[first:last], self.ends[first:last])).decode()
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each text's words that `kept` marks, joined by single blanks."""
+        steps, rows = np.zeros(len(self.data) + 1, np.int8), self.rows()[kept]
+        steps[self.starts[kept]] += 1
+        steps[self.ends[kept]] -= 1
+        copied = steps[:-1].cumsum(dtype=np.int8).view(bool)
+        blanks = self.ends[kept][:-1][rows[1:] == rows[:-1]]  # the separator behind each word but a text's last
+        data = self.data.copy()
+        data[blanks], copied[blanks] = 32, True
+        offsets = np.append(0, np.cumsum(copied, dtype=np.int64))[self.offsets]
+        large = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[copied]))
+        return large.cast(pa.string())
+
 
 def covered(at: np.ndarray, n: int, n_words: int) -> np.ndarray:
     """Mark the words that lie in a run of n words starting at one of the given indexes."""
