@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from .components import connected_components
 
 #: A rule's host and path, and its verdict.
-RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 TRACKING = r"(?i)^(utm_[^=]*|ref|fbclid|gclid)(=|$)"
