@@ -171,13 +171,14 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, t
     """
     spark = docs.sparkSession
     blocks, buckets = spread(spark)
-    dealt = docs.select(filled_id().alias("doc"), "text").withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int"))
+    dealt = docs.select(filled_id().alias("doc"), "text").withColumn("block", F.pmod(F.xxhash64("doc", "text"), F.lit(blocks)).cast("int"))
     path = new_work_dir(spark, "ngram-sets")
-    with_rare_ngrams(dealt, n, percent, buckets).write.mode("overwrite").parquet(path)
+    found = with_rare_ngrams(dealt, n, percent, buckets).withColumn("row", F.monotonically_increasing_id())
+    found.write.mode("overwrite").parquet(path)
     sets = spark.read.parquet(path)
 
     signs = ["sign1", "sign2", "n_shingles"]
-    classes = sets.groupBy(*signs).agg(F.min("doc").alias("class"))
+    classes = sets.groupBy(*signs).agg(F.min("row").alias("class"), F.min("doc").alias("least_doc"))  # ids may repeat, rows don't
     wanted = sets.filter("rare IS NOT NULL").dropDuplicates(signs).join(classes, signs).select("class", "rare", "members")
     rare = wanted.select("class", F.explode("rare").alias("token"))
     least = rare.groupBy("token").agg(F.min("class").alias("least"), F.count("*").alias("n")).filter("n > 1")
@@ -198,7 +199,8 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, t
 
     links = tasks.groupBy("cluster", "i", "j").applyInArrow(link, "a long, b long").filter("a <> b")
     found = connected_components(links)
-    named = classes.join(found, F.col("class") == F.col("node"), "left").select(*signs, F.coalesce("component", "class").alias("component"))
-    result = sets.select("doc", *signs).join(named, signs)
+    named = classes.join(found, F.col("class") == F.col("node"), "left").select(*signs, "least_doc", F.coalesce("component", "class").alias("component"))
+    names = named.groupBy("component").agg(F.min("least_doc").alias("name"))
+    result = sets.select("doc", *signs).join(named.join(names, "component").select(*signs, "name"), signs)
     return result.select(empty_id("doc").alias("doc_id"), "n_shingles", F.when(F.col("n_shingles") == 0, empty_id("doc"))
-                         .otherwise(empty_id("component")).alias("component_id"))
+                         .otherwise(empty_id("name")).alias("component_id"))

@@ -53,6 +53,15 @@ def test_null_ids_and_an_empty_table(spark):
     assert similar_documents(table(spark, rows).limit(0)).count() == 0
 
 
+def test_other_texts_without_an_id_or_with_the_same_stay_apart(spark):
+    rng = __import__("random").Random(6)
+    one, two, three = (sentence(rng, 80) for _ in range(3))
+    rows = [(None, one), (None, two), (None, three), (4, one + " end"), (7, two + " end"), (7, three + " more of it"), (7, "quite another text")]
+    sets = [shingles(text) for _, text in rows]
+    found = Counter(tuple(r) for r in similar_documents(table(spark, rows)).collect())
+    assert found == Counter((i, len(s), name) for (i, _), s, name in zip(rows, sets, [4, 7, 7, 4, 7, 7, 7]))
+
+
 def test_product_links_as_all_pairs_do():
     rng = np.random.default_rng(1)
     for _ in range(30):
