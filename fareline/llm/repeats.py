@@ -21,7 +21,7 @@ from .blocks import blocks_by_id, bucket_bounds, column, empty_id, filled_id, pa
 from .words import Words, covered, whole
 
 WINDOW = 13
-HASH_BYTES = 6  # behind the bits that name the bucket
+HASH_BYTES = 7  # behind the bits that name the bucket: the whole hash from 256 buckets on
 SEED = 7  # words; two of them side by side leave no window of 13 without one
 SHARD_WORDS = 500_000  # words of the phrases in one automaton
 DIGITS = 3  # letters for each word
