@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 MARKED_WORDS = re.compile(r" +[^ ]*")
-TABLE_ROWS = 700_000  # a table that has reached this size starts anew, which bounds a task's memory
+TABLE_ROWS = 700_000  # a table that has reached this size starts anew; with WORD_CHARS that bounds a task's memory
+WORD_CHARS = 40  # longer words, as in texts without blanks, are segmented wherever they stand and not stored
 
 
 class PieceTable:
@@ -54,7 +55,11 @@ class PieceTable:
         if missing:
             self.ids.update(zip(missing, map(self._pack, self.library.encode(missing, num_threads=1))))
             self.ids[""] = self.lone
-        return b"".join([self.begin, *map(self.ids.__getitem__, words), self.end])
+        found = b"".join([self.begin, *map(self.ids.__getitem__, words), self.end])
+        for word in missing:
+            if len(word) > WORD_CHARS:
+                del self.ids[word]
+        return found
 
     def decode(self, ids: bytes) -> str:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
