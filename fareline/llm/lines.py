@@ -51,13 +51,14 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """Each document with its text rid of lines that a larger `doc_id` keeps, `n_lines` (before) and `n_dropped`.
 
-    A null text becomes empty. Columns of `docs` named like an appended one are replaced.
+    A null text becomes empty. Columns of `docs` named like an appended one are replaced, all others stay.
     """
-    docs = docs.drop("n_lines", "n_dropped", "keep", "text_hash")
-    bitmaps = keep_bitmaps(docs, min_chars, min_docs).withColumnRenamed("doc_id", "_doc").withColumnRenamed("text_hash", "_hash")
-    found = docs.join(bitmaps, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left").drop("_doc", "_hash")
-    kept = F.expr("""if(keep IS NULL, _lines,
-        filter(_lines, (line, i) -> shiftright(coalesce(keep[i div 64], -1L), i % 64) & 1L = 1L))""")
-    split = found.withColumn("_lines", lines_of("text")).withColumn("_kept", kept)
-    return split.withColumns({"n_lines": F.size("_lines").cast("long"), "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long"),
-                              "text": F.array_join("_kept", "\n")}).drop("_lines", "_kept", "keep")
+    rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    whole = docs.select(F.struct(*rest).alias("docs"), "text", F.xxhash64("text").alias("text_hash"))
+    bitmaps = keep_bitmaps(docs.select("doc_id", "text"), min_chars, min_docs)
+    found = whole.join(bitmaps, F.col("docs.doc_id").eqNullSafe(F.col("doc_id")) & (whole.text_hash == bitmaps.text_hash), "left")
+    kept = F.expr("""if(keep IS NULL, lines,
+        filter(lines, (line, i) -> shiftright(coalesce(keep[i div 64], -1L), i % 64) & 1L = 1L))""")
+    split = found.select("docs", "keep", lines_of("text").alias("lines")).withColumn("kept", kept)
+    return split.select("docs.*", F.array_join("kept", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),
+                        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"))

@@ -82,7 +82,7 @@ def test_url_rules_and_aliases(spark):
         (6, "http://third.net/a", '<meta http-equiv="refresh" content="0; url=http://other.net/copy">', "block", None),
         (7, "http://fourth.net/a", link % "http://x.com/fr/", "allow", None), (8, "http://fourth.net/a/?utm_source=x#top", link % "http://x.com/de/9?q=1", "allow", None),
         (9, None, "", "allow", None), (10, "no scheme", link % "http://x.com/de/9?q=1", "allow", None), (11, "http://notexample.org", None, "allow", None),
-        (12, "http://example.org/en/1?x", "", "allow", "example.org/en/1"), (12, "http://other.net/copy", None, "block", None)]
+        (12, "http://example.org/en/1?x", "", "block", "example.org/en/1"), (12, "http://other.net/copy", None, "block", None)]
     found = judge_urls(spark.createDataFrame([p[:3] for p in pages], "page_id long, url string, html string").repartition(4)).collect()
     assert Counter((r.page_id, r.rule) for r in found) == Counter((p[0], p[4]) for p in pages)
     assert {r.page_id: (r.host, r.path) for r in found if r.page_id in (1, 3, 9, 10, 11)} == {
