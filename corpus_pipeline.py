@@ -6,7 +6,7 @@ that a stage starts from files and lost executors cost no more than its own work
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.benchmark import find_benchmark_passages
@@ -18,34 +18,60 @@ from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
 
+ROW_KEY = "row_key"
+LEAK_WORDS = 8  # a benchmark item of fewer words, like "Yes", says too little to drop a document for it
+
+
+def key_of(docs: DataFrame) -> str:
+    """The column of the rows' keys: the last one of that name, or of that name with underscores behind it."""
+    return [c for c in docs.columns if c.rstrip("_") == ROW_KEY][-1]
+
+
 def by_key(docs: DataFrame) -> DataFrame:
     """The texts with their rows' keys as ids."""
-    return docs.select(F.col("row_key").alias("doc_id"), "text")
+    return docs.select(F.col(key_of(docs)).alias("doc_id"), "text")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and, out of the way of the names that an operator appends, the `document` without its text."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("document"))
+
+
+def brought_back(columns: list[str], **changed: Column) -> list[Column]:
+    """The columns of the documents that were set aside, in their order, some of them changed."""
+    return [changed.get(c, F.col(c if c in ("doc_id", "text") else f"document.`{c}`")).alias(c) for c in columns]
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that fail no quality rule, each with a `row_key` by which later stages decide; a `doc_id` may repeat or be null."""
-    return quality_ledger(docs).filter(passes(STRICT)).select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
+    """Documents that fail no quality rule, each with a key by which later stages decide; a `doc_id` may repeat or be null.
+
+    The key's column comes last. It is named `row_key`, with underscores behind it where the documents have such columns.
+    """
+    taken = max((len(c) - len(ROW_KEY) + 1 for c in docs.columns if c.rstrip("_") == ROW_KEY), default=0)
+    good = quality_ledger(set_aside(docs)).filter(passes(STRICT))
+    return good.select(*brought_back(docs.columns), F.monotonically_increasing_id().alias(ROW_KEY + "_" * taken))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that others keep; `n_chars` follows the text."""
     checkpoint_root(spark)
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return drop_shared_lines(set_aside(docs)).select(brought_back(docs.columns, n_chars=n_chars))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; documents without words all stay."""
-    groups = similar_documents(by_key(docs)).select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
-    kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return docs.join(kept, "row_key", "left_semi").select(docs.columns)
+    key = key_of(docs)
+    groups = similar_documents(by_key(docs)).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key))
+    kept = groups.join(docs.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    return docs.join(kept, key, "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    leaks = find_benchmark_passages(by_key(docs), read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.join(leaks, "row_key", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark passage of at least `LEAK_WORDS` words."""
+    found = find_benchmark_passages(by_key(docs), read_table(spark, folder, "benchmark")).filter(F.col("n_matched") >= LEAK_WORDS)
+    return docs.join(found.select(F.col("doc_id").alias(key_of(docs))).distinct(), key_of(docs), "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
