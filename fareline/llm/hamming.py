@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.session import new_work_dir
+from fareline.session import checkpoint_root, new_work_dir
 
 from .blocks import column, empty_id, filled_id, spread
 from .components import connected_components
@@ -146,6 +146,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, tas
     if percent < 80:
         raise ValueError("the signatures find pairs of 80 hundredths or more")
     spark = docs.sparkSession
+    checkpoint_root(spark)
     path = new_work_dir(spark, "signatures")
     with_signatures(docs, n).write.parquet(path)
     signed, same = spark.read.parquet(path), ["sign1", "sign2", "n_shingles"]
@@ -158,14 +159,14 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, tas
     groups = sums.filter("n > 1").groupBy("n", "least", "members").agg(F.min("key").alias("key")).select("key", "n")
     meeting = filed.join(groups, "key").join(signed.select("row", "signature"), "row")
     close = linked_in_groups(meeting, "key", F.ceil(F.col("n") / task_members), "signature", lambda data: close_signatures(
-        np.frombuffer(b"".join(data.to_pylist()), np.uint16).reshape(len(data), -1)))
+        np.frombuffer(b"".join(data.to_pylist()), np.uint16).reshape(len(data), -1))).checkpoint()
     clusters = connected_components(close).select(F.col("node").alias("row"), F.col("component").alias("cluster")).join(sets, "row").checkpoint()
 
     size = F.greatest(F.ceil(F.count("*") / task_members), F.ceil(F.sum("n_shingles") / TASK_SHINGLES)).alias("parts")
     placed = clusters.join(clusters.groupBy("cluster").agg(size), "cluster")
     texts = docs.select("text", *text_hashes()).join(placed, ["text1", "text2"])
     once = texts.groupBy("row", "cluster", "parts").agg(F.first("text").alias("text"))
-    links = linked_in_groups(once, "cluster", F.col("parts"), "text", lambda data: similar_sets(*ngram_sets(data, n), percent))
+    links = linked_in_groups(once, "cluster", F.col("parts"), "text", lambda data: similar_sets(*ngram_sets(data, n), percent)).checkpoint()
 
     found = connected_components(links).select(F.col("node").alias("row"), F.col("component"))
     named = sets.join(found, "row", "left").withColumn("component", F.coalesce("component", "row"))
