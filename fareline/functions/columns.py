@@ -125,3 +125,9 @@ def cyclical(x: Column, period: int) -> tuple[Column, Column]:
 
 def log_window(window: Column) -> Column:
     return F.log1p(F.greatest(window, F.lit(0)).cast("double"))
+
+
+def share_of(count: str | Column, percent: int) -> Column:
+    """The whole part of `percent` hundredths of a count, in whole numbers, so that 70 of 90 are 63."""
+    count = F.col(count) if isinstance(count, str) else count
+    return F.floor(count * percent / 100)

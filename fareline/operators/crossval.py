@@ -11,12 +11,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import models
-
+from fareline.operators import network
 from fareline.operators.evaluation import EPSILON
 from fareline.operators.series import ALL_SERIES
 
@@ -117,20 +116,19 @@ def fold_windows(folds: DataFrame, n: int = 30) -> DataFrame:
         F.transform("_h", scale).alias("_scaled"), scale(F.col("price")).alias("label"))
 
 
-def cross_validate_windows(folds: DataFrame, k: int, fit_model, n: int = 30) -> DataFrame:
+def cross_validate_windows(folds: DataFrame, k: int, n: int = 30) -> DataFrame:
     """The window regressor refitted per fold on its training windows, one-step scores on its test days.
 
-    ``fit_model(examples)`` trains on a DataFrame of ``features, label``.  The
-    fold windows are written once (reliable checkpoint); each of the ``k``
+    The fold windows are written once (reliable checkpoint); each of the ``k``
     fits is a distributed training job on one fold's rows.  Routes need more
     than ``n`` training days in a fold to be scored.
     """
-    windows = fold_windows(folds, n).withColumn("features", array_to_vector("_scaled")).checkpoint(eager=True)
+    windows = fold_windows(folds, n).withColumnRenamed("_scaled", "features").checkpoint(eager=True)
     parts = []
     for fold in range(1, k + 1):
         mine = windows.filter(F.col("fold") == fold)
-        model = fit_model(mine.filter(F.col("role") == "train").select("features", "label"))
-        scored = model.transform(mine.filter(F.col("role") == "test"))
+        model = network.fit(mine.filter(F.col("role") == "train"))
+        scored = mine.filter(F.col("role") == "test").withColumn("prediction", network.predicted(model, "features"))
         pred = F.col("_lo") + F.col("prediction") * (F.col("_hi") - F.col("_lo"))
         e = F.col("price") - pred
         parts.append(scored.groupBy("route", "fold").agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import crossval as C
-from fareline.operators import sequence as Q
 from fareline.plans.series import DAILY_SERIES_CTE, series_table
 from fareline.session import checkpoint_root
 
@@ -27,7 +26,7 @@ def cross_validate_models(spark: SparkSession, folder: str, k: int = 5) -> DataF
     checkpoint_root(spark)
     folds = C.walk_forward_folds(series_table(spark, folder), k).checkpoint(eager=True)
     arima = C.cross_validate_arima(folds)
-    windows = C.cross_validate_windows(folds, k, lambda examples: Q.forest().fit(examples))
+    windows = C.cross_validate_windows(folds, k)
     return arima.unionByName(windows)
 
 

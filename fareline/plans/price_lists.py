@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from fareline.functions import models, sarima, stats
 from fareline.operators.forecasters import last_season
 from fareline.operators.orders import choose_orders, forecast_prices, order_label
-from fareline.session import checkpoint_root
+from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources import price_lists as S
 from fareline.sources.tables import read_table
 
@@ -29,8 +29,13 @@ def parse_price_lists(spark: SparkSession, folder: str) -> DataFrame:
     return S.explode_price_lists(read_table(spark, folder, "price_lists"))
 
 
-def validate_price_lists(spark: SparkSession, folder: str) -> DataFrame:
-    checked = S.validate_requests(read_table(spark, folder, "price_lists"))
+def validate_price_lists(spark: SparkSession, folder: str, rejected_to: str | None = None) -> DataFrame:
+    """The checks of all requests; invalid ones are set aside with their text and reason.
+
+    They are written to the folder ``rejected_to``, or to a new one below the checkpoint folder.
+    """
+    checked = S.validate_requests(read_table(spark, folder, "price_lists")).drop("_prices")
+    checked.filter("NOT valid").drop("valid").write.parquet(rejected_to or new_work_dir(spark, "rejected-requests"))
     return checked.select("list_id", "n_prices", "horizon", "seasonal_m", "confidence", "valid", "reason")
 
 

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import clean, evaluation, forecasters as M, sequence as Q, store
+from fareline.operators import clean, evaluation, forecasters as M, network, sequence as Q, store
 from fareline.operators.baselines import constant_fallback
 from fareline.operators.series import daily_price_series, eligible_series
 from fareline.plans.models import MIN_DAYS
@@ -67,7 +67,7 @@ def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, h:
     windows = Q.scaled_windows(series)
     model = Q.train(windows)
     start = Q.last_windows(series).join(eligible.select("route").distinct(), "route", "left_semi")
-    model.save(f"{root}/models/price_model")
+    network.save(spark, model, f"{root}/models/price_model")
     scaling = start.select("route", F.col("_lo").alias("price_min"), F.col("_hi").alias("price_max"))
     scaling.write.parquet(f"{root}/models/scaling")
     coefficients = fits.filter("horizon_day = 1").select("route", "phi", "theta", "sigma", "correction")

@@ -5,12 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from fareline.functions import models
+from fareline.functions.network import from_lists
 from fareline.operators import prepare as P, sequence as Q
 from fareline.operators.baselines import constant_fallback
 from fareline.operators.forecasters import price_arrays, smoothed_hybrid
@@ -20,6 +20,10 @@ from fareline.plans.series import daily_price_series
 from fareline.session import new_work_dir
 
 
+#: The tables of a complete set of saved models.
+PARTS = ("arima", "scaling", "features", "encoders", "price_model")
+
+
 @F.pandas_udf(ArrayType(DoubleType()))
 def _arima_path(prices: pd.Series, phi: pd.Series, theta: pd.Series, h: pd.Series) -> pd.Series:
     return pd.Series([models.forecast_arima111(np.asarray(y, float), a, b, int(n))[0] for y, a, b, n in zip(prices, phi, theta, h)], dtype=object)
@@ -35,7 +39,7 @@ def load_part(spark: SparkSession, path: str, part: str) -> DataFrame:
 
 def forecast_saved(spark: SparkSession, series: DataFrame, path: str, h: int = 30) -> DataFrame:
     """`route`, `horizon_day`, `model` and `predicted_price` by the models saved in `path`, from daily prices alone."""
-    arima, scaling, features, _, _ = (load_part(spark, path, part) for part in ("arima", "scaling", "features", "encoders", "price_model/data"))
+    arima, scaling, features, _, price_model = (load_part(spark, path, part) for part in PARTS)
     look_back = features.count()
     known = price_arrays(series).join(arima, "route").join(scaling, "route")
 
@@ -47,7 +51,7 @@ def forecast_saved(spark: SparkSession, series: DataFrame, path: str, h: int = 3
     span = F.col("price_max") - F.col("price_min")
     window = F.transform(F.slice("prices", -look_back, look_back), lambda x: F.when(span > 0, (x - F.col("price_min")) / span).otherwise(0.0))
     start = known.select("route", F.element_at("days", -1).alias("last_day"), F.col("price_min").alias("_lo"), F.col("price_max").alias("_hi"), window.alias("_h"))
-    rolled = Q.recursive_prices(RandomForestRegressionModel.load(f"{path}/price_model"), start, h)
+    rolled = Q.recursive_prices(from_lists(price_model.first().asDict()), start, h)
 
     parts = [fitted.withColumnRenamed("arima_price", "predicted_price").select(*constant.columns).union(constant), rolled.select(*constant.columns),
              smoothed_hybrid(fitted).select(*constant.columns).union(constant)]

@@ -69,7 +69,7 @@ def compare_models(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
     folds = C.walk_forward_folds(series, k).checkpoint(eager=True)
     cv = C.cross_validate_arima(folds).unionByName(
-        C.cross_validate_windows(folds, k, lambda examples: Q.forest().fit(examples)))
+        C.cross_validate_windows(folds, k))
     cv = cv.withColumn("model", F.when(F.col("model") == "ARIMA", F.lit("ARIMA(1,1,1)")).otherwise(F.col("model")))
     cv_mae = cv.groupBy("route", "model").agg(F.count(F.lit(1)).alias("cv_folds"), F.avg("mae").alias("cv_mae_mean"),
                                               F.stddev_samp("mae").alias("cv_mae_sd"))

@@ -7,6 +7,7 @@ import pytest
 from fareline.functions import stats
 from fareline.plans import crossval as C
 from fareline.plans import price_lists as P
+from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources import price_lists as S
 from tests.oracle import assert_matches
 
@@ -49,3 +50,11 @@ def test_folds_match_sql(spark, sf001):
     assert_matches(C.walk_forward_folds(spark, sf001), sf001, C.WALK_FORWARD_FOLDS_SQL)
     assert_matches(C.cross_validate_naive(spark, sf001), sf001, C.CROSS_VALIDATE_NAIVE_SQL)
     assert_matches(C.cv_summary(spark, sf001), sf001, C.CV_SUMMARY_SQL)
+
+
+def test_invalid_requests_are_set_aside(spark, sf001):
+    checkpoint_root(spark)
+    path = new_work_dir(spark, "test-rejected")
+    checked = P.validate_price_lists(spark, sf001, path)
+    rejected = {(r.list_id, r.reason) for r in spark.read.parquet(path).collect()}
+    assert rejected == {(r.list_id, r.reason) for r in checked.filter("NOT valid").collect()} and len(rejected) > 0
