@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import clean, evaluation, forecasters as M, network, sequence as Q, store
 from fareline.operators.baselines import constant_fallback
+from fareline.operators.model_sets import save_part
 from fareline.operators.series import daily_price_series, eligible_series
 from fareline.plans.models import MIN_DAYS
 from fareline.plans.stores import forecast_store, run_table, successful_runs
@@ -44,13 +45,13 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, h: int = 30) -> DataFrame:
+def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, models: str, run_id: str, h: int = 30) -> DataFrame:
     """30-day forecasts of every eligible series by the three models, each with ARIMA's 95% band.
 
     The band half-width is 1.96 ARIMA residual deviations for all three
     models; where the ARIMA fit fails, the constant fallback stands in for
     ARIMA and its band's deviation is used for the others.  The fitted models
-    are saved below ``root``/models, from where they can be loaded.
+    are saved in ``models`` as parts of the run's set, from where they can be loaded.
     """
     eligible = eligible_series(series, MIN_DAYS)
     fits = _written(spark, M.arima_fits(eligible, h), f"{root}/arima-fits")
@@ -67,13 +68,13 @@ def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, h:
     windows = Q.scaled_windows(series)
     model = Q.train(windows)
     start = Q.last_windows(series).join(eligible.select("route").distinct(), "route", "left_semi")
-    network.save(spark, model, f"{root}/models/price_model")
+    save_part(network.as_row(spark, model), models, "standalone_lstm", run_id)
     scaling = start.select("route", F.col("_lo").alias("price_min"), F.col("_hi").alias("price_max"))
-    scaling.write.parquet(f"{root}/models/scaling")
+    save_part(scaling, models, "price_scaler", run_id)
     coefficients = fits.filter("horizon_day = 1").select("route", "phi", "theta", "sigma", "correction")
-    scaling.select("route").join(coefficients, "route", "left").write.parquet(f"{root}/models/arima")
+    save_part(scaling.select("route").join(coefficients, "route", "left"), models, "arima", run_id)
     lags = F.concat(F.lit("price_lag_"), Q.LOOKBACK - F.col("id"))
-    spark.range(Q.LOOKBACK).select(F.col("id").alias("position"), lags.alias("feature")).write.parquet(f"{root}/models/features")
+    save_part(spark.range(Q.LOOKBACK).select(F.col("id").alias("position"), lags.alias("feature")), models, "meta", run_id)
     seq = Q.recursive_prices(model, start, h)
 
     parts = [arima.drop("sigma").withColumn("model", F.lit(MODELS[0])),
@@ -130,7 +131,7 @@ def _publish(spark: SparkSession, folder: str, h: int, run_id: str, work: str, r
     series = _written(spark, daily_price_series(cleaned), f"{work}/series")
 
     generated = F.lit(started).cast("timestamp")
-    new = three_model_forecasts(spark, series, work, h).withColumn("run_id", F.lit(run_id)).withColumn("generated_at", generated)
+    new = three_model_forecasts(spark, series, work, f"{results}/models", run_id, h).withColumn("run_id", F.lit(run_id)).withColumn("generated_at", generated)
     store.append(spark, new.select(*store.FORECAST_COLUMNS), f"{results}/forecast_rows.parquet", "forecast_row")
 
     store.insert_new_actuals(spark, f"{results}/actuals_feed.parquet", read_table(spark, folder, "actuals_feed"))

@@ -4,43 +4,37 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from fareline.functions import models
-from fareline.functions.network import from_lists
-from fareline.operators import prepare as P, sequence as Q
+from fareline.operators import network, prepare as P, sequence as Q
 from fareline.operators.baselines import constant_fallback
 from fareline.operators.forecasters import price_arrays, smoothed_hybrid
+from fareline.operators.model_sets import list_sets, load_part, save_part, stored_parts
 from fareline.plans.bookings import cleaned_bookings
 from fareline.plans.refresh import MODELS, three_model_forecasts
+from fareline.plans.sequence import train_residuals
 from fareline.plans.series import daily_price_series
+from fareline.plans.stores import latest_run, run_table
 from fareline.session import new_work_dir
 
 
-#: The tables of a complete set of saved models.
-PARTS = ("arima", "scaling", "features", "encoders", "price_model")
-
-
 @F.pandas_udf(ArrayType(DoubleType()))
 def _arima_path(prices: pd.Series, phi: pd.Series, theta: pd.Series, h: pd.Series) -> pd.Series:
     return pd.Series([models.forecast_arima111(np.asarray(y, float), a, b, int(n))[0] for y, a, b, n in zip(prices, phi, theta, h)], dtype=object)
 
 
-def load_part(spark: SparkSession, path: str, part: str) -> DataFrame:
-    """One table of a saved set; an error that names it if it is missing."""
-    try:
-        return spark.read.parquet(f"{path}/{part}")
-    except AnalysisException as error:
-        raise FileNotFoundError(f"the saved models in {path} lack the part {part}") from error
+def list_saved_models(spark: SparkSession, results: str) -> DataFrame:
+    """The sets of saved models in a results folder, what each lacks and can run, and the one that scoring jobs take."""
+    return list_sets(stored_parts(spark, f"{results}/models"), run_table(spark, results))
 
 
-def forecast_saved(spark: SparkSession, series: DataFrame, path: str, h: int = 30) -> DataFrame:
-    """`route`, `horizon_day`, `model` and `predicted_price` by the models saved in `path`, from daily prices alone."""
-    arima, scaling, features, _, price_model = (load_part(spark, path, part) for part in PARTS)
-    look_back = features.count()
+def forecast_saved(spark: SparkSession, series: DataFrame, models: str, run_id: str, h: int = 30) -> DataFrame:
+    """`route`, `horizon_day`, `model` and `predicted_price` by the models that a run saved in `models`, from daily prices alone."""
+    arima, scaling, lags, price_model = (load_part(spark, models, part, run_id) for part in ("arima", "price_scaler", "meta", "standalone_lstm"))
+    look_back = lags.count()
     known = price_arrays(series).join(arima, "route").join(scaling, "route")
 
     path_of = F.posexplode(_arima_path("prices", "phi", "theta", F.lit(h))).alias("step", "arima_price")
@@ -51,7 +45,7 @@ def forecast_saved(spark: SparkSession, series: DataFrame, path: str, h: int = 3
     span = F.col("price_max") - F.col("price_min")
     window = F.transform(F.slice("prices", -look_back, look_back), lambda x: F.when(span > 0, (x - F.col("price_min")) / span).otherwise(0.0))
     start = known.select("route", F.element_at("days", -1).alias("last_day"), F.col("price_min").alias("_lo"), F.col("price_max").alias("_hi"), window.alias("_h"))
-    rolled = Q.recursive_prices(from_lists(price_model.first().asDict()), start, h)
+    rolled = Q.recursive_prices(network.from_row(price_model), start, h)
 
     parts = [fitted.withColumnRenamed("arima_price", "predicted_price").select(*constant.columns).union(constant), rolled.select(*constant.columns),
              smoothed_hybrid(fitted).select(*constant.columns).union(constant)]
@@ -59,22 +53,29 @@ def forecast_saved(spark: SparkSession, series: DataFrame, path: str, h: int = 3
     return named[0].union(named[1]).union(named[2])
 
 
-def save_models(spark: SparkSession, folder: str, h: int = 30) -> DataFrame:
-    """Save the refresh's fitted models of every eligible series, and compare their forecasts after loading with those before.
+def save_models(spark: SparkSession, folder: str, results: str | None = None, h: int = 30) -> DataFrame:
+    """Fit and save a complete set of models for the newest successful run, and compare forecasts after loading with those before.
 
-    One row per series and model, with the folder of the saved set in `saved_to`.
+    ``results`` is the folder that holds the runs, and gets the set; without it the runs are those of the data folder and
+    the set gets a folder of its own. One row per series and model, with the folder of the sets in `saved_to`.
     """
     root = new_work_dir(spark, "saved-models")
-    path = f"{root}/models"
+    models, run_id = f"{results or root}/models", latest_run(spark, results or folder).first().run_id
     series = daily_price_series(spark, folder)
     cleaned = cleaned_bookings(spark, folder)
-    P.fit_encoders(P.temporal_split(cleaned), cleaned).write.parquet(f"{path}/encoders")
-    three_model_forecasts(spark, series, root, h).write.parquet(f"{root}/before")
+    save_part(P.fit_encoders(P.temporal_split(cleaned), cleaned), models, "encoders", run_id)
+    changes = train_residuals(spark, folder)
+    save_part(network.as_row(spark, changes), models, "hybrid_lstm", run_id)
+    names = [f"residual_lag_{Q.LOOKBACK - i}" for i in range(Q.LOOKBACK)] + list(P.DAY_FEATURES)
+    scales = list(zip(names, changes.center.tolist(), changes.spread.tolist()))
+    for part, rows in (("residual_scaler", scales[: Q.LOOKBACK]), ("exog_scaler", scales[Q.LOOKBACK :])):
+        save_part(spark.createDataFrame(rows, "feature string, mean double, deviation double").coalesce(1), models, part, run_id)
+    three_model_forecasts(spark, series, root, models, run_id, h).write.parquet(f"{root}/before")
     before = spark.read.parquet(f"{root}/before").select("route", "model", "horizon_day", F.col("predicted_price").alias("before"))
 
-    pairs = before.join(forecast_saved(spark, series, path, h), ["route", "model", "horizon_day"], "full")
+    pairs = before.join(forecast_saved(spark, series, models, run_id, h), ["route", "model", "horizon_day"], "full")
     difference = F.abs(F.col("before") - F.col("predicted_price")) / F.greatest(F.lit(1.0), F.abs("before"))
     compared = pairs.groupBy("route", "model").agg(F.max(F.coalesce(difference, F.lit(float("inf")))).alias("max_difference"))
-    look_back = F.when(F.col("model") != MODELS[0], load_part(spark, path, "features").count()).cast("int")
-    return compared.join(load_part(spark, path, "scaling"), "route").select(
-        "route", "model", look_back.alias("look_back"), "price_min", "price_max", "max_difference", F.lit(path).alias("saved_to"))
+    look_back = F.when(F.col("model") != MODELS[0], load_part(spark, models, "meta", run_id).count()).cast("int")
+    return compared.join(load_part(spark, models, "price_scaler", run_id), "route").select(
+        "route", "model", look_back.alias("look_back"), "price_min", "price_max", "max_difference", F.lit(models).alias("saved_to"))
