@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 
 from fareline.operators import clean, evaluation, forecasters as M, network, sequence as Q, store
 from fareline.operators.baselines import constant_fallback
-from fareline.operators.model_sets import save_part
+from fareline.operators.model_sets import MODELS, save_part
 from fareline.operators.series import daily_price_series, eligible_series
 from fareline.plans.models import MIN_DAYS
 from fareline.plans.stores import forecast_store, run_table, successful_runs
 from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources.tables import read_table
 
-# The names by which the reports find the models: ARIMA, the window regressor, and ARIMA with its smoothed residuals.
-MODELS = ("ARIMA", "Standalone LSTM", "ARIMA-LSTM Hybrid")
 # The classified bookings are written once, so the audit counts and the series do not each rerun the
 # duplicate check; only the columns those two need are written, not a copy of every booking column.
 CLASSIFIED_COLUMNS = ("route", "issue_ts", "departure_ts", "revenue_value", "pax_value", "booking_window", "reason", "copies")

@@ -27,7 +27,8 @@ def take_in(rows: DataFrame, root: str, handle: Callable[[DataFrame, int], None]
 
 
 def write_batch(rows: DataFrame, path: str, batch: int, *parts: str) -> None:
-    """Write a batch's folder, within it a folder for each value of the columns ``parts``."""
+    """Write a batch's folder, within it a folder of few files for each value of the columns ``parts``."""
+    rows = rows.hint("rebalance", *parts) if parts else rows
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*parts).parquet(f"{path}/batch={batch}")
 
