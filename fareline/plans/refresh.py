@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.network import Network
 from fareline.operators import clean, evaluation, forecasters as M, network, sequence as Q, store
 from fareline.operators.baselines import constant_fallback
 from fareline.operators.model_sets import MODELS, save_part
@@ -43,13 +44,15 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, models: str, run_id: str, h: int = 30) -> DataFrame:
+def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, models: str, run_id: str, h: int = 30,
+                          net: Network | None = None) -> DataFrame:
     """30-day forecasts of every eligible series by the three models, each with ARIMA's 95% band.
 
     The band half-width is 1.96 ARIMA residual deviations for all three
     models; where the ARIMA fit fails, the constant fallback stands in for
     ARIMA and its band's deviation is used for the others.  The fitted models
     are saved in ``models`` as parts of the run's set, from where they can be loaded.
+    ``net`` is a price network to use instead of training one.
     """
     eligible = eligible_series(series, MIN_DAYS)
     fits = _written(spark, M.arima_fits(eligible, h), f"{root}/arima-fits")
@@ -63,8 +66,7 @@ def three_model_forecasts(spark: SparkSession, series: DataFrame, root: str, mod
     hybrid = M.smoothed_hybrid(fits).select("route", "forecast_date", "horizon_day", "predicted_price").unionByName(
         fallback.select("route", "forecast_date", "horizon_day", "predicted_price"))
 
-    windows = Q.scaled_windows(series)
-    model = Q.train(windows)
+    model = net or Q.train(Q.scaled_windows(series))
     start = Q.last_windows(series).join(eligible.select("route").distinct(), "route", "left_semi")
     save_part(network.as_row(spark, model), models, "standalone_lstm", run_id)
     scaling = start.select("route", F.col("_lo").alias("price_min"), F.col("_hi").alias("price_max"))

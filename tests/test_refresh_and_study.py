@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions import models, sarima
 from fareline.operators import crossval as C
+from fareline.operators.backtest import ONE_DAY, WHOLE_PERIOD
+from fareline.operators.model_sets import MODELS
 from fareline.operators.orders import choose_orders
 from fareline.operators import store
 from fareline.plans import evaluation, price_lists, refresh, reports, stores, study
@@ -98,11 +100,16 @@ def test_study_scores_every_model_on_the_same_days(spark, sf0001):
     checkpoint_root(spark)
     got = study.compare_models(spark, sf0001)
     tested = got.filter(F.col("n_obs").isNotNull())
-    counts = tested.groupBy("route").agg(F.countDistinct("n_obs").alias("k"), F.count(F.lit(1)).alias("m"))
+    counts = tested.groupBy("protocol", "route").agg(F.countDistinct("n_obs").alias("k"), F.count(F.lit(1)).alias("m"))
     assert counts.filter("k != 1").count() == 0
     assert tested.filter((F.col("model") == study.BASELINE) & (F.col("gain_over_naive_pct") != 0)).count() == 0
     assert got.filter(F.col("cv_folds").isNotNull()).count() > 0
-    assert got.groupBy("route", "model").count().filter("count > 1").count() == 0
+    assert got.groupBy("protocol", "route", "model").count().filter("count > 1").count() == 0
+    compared = {(r.protocol, r.model) for r in tested.select("protocol", "model").distinct().collect()}
+    both = {(p, m) for p in (ONE_DAY, WHOLE_PERIOD) for m in (*MODELS, study.BASELINE)}
+    assert compared == both | {(WHOLE_PERIOD, study.SEASONAL)}
+    ahead = spark.read.parquet(f"{got.first().saved_to}/forecasts").groupBy("route").agg(F.countDistinct("model", "horizon_day").alias("n"))
+    assert ahead.filter("n != 90").count() == 0 and ahead.count() > 0
 
 
 def test_a_refresh_that_breaks_off_is_logged_as_failed(spark, sf0001, monkeypatch):
