@@ -63,23 +63,26 @@ def choose_orders(series: DataFrame) -> DataFrame:
     tried) and `status`: 'ok', or 'too_short' for series without a model.
     """
     tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # the series are small, the fits are not
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "_series")
+
     known = series.repartition(tasks).withColumns({"_series": F.monotonically_increasing_id(), "_summary": _summary("prices", "m")}).checkpoint()
     usable = known.filter("_summary.factor IS NOT NULL").select(
         "_series", "m", "_summary.*", F.expr("_summary.d + _summary.seasonal_d <= 1").alias("may_drift")).drop("d", "seasonal_d")
     starts = F.array(*[_candidate(*start, F.col("may_drift")) for start in STARTS])
     wanted = usable.select("_series", F.explode(starts).alias("order")).select("_series", "order.*")
-    tried, before, now = None, -1, 0
-    while now > before:
-        fits = wanted.join(usable, "_series").select("_series", "may_drift", *ORDER, _fit("factor", "rows", "m", *ORDER).alias("fit"))
-        tried = (fits if tried is None else tried.unionByName(fits)).checkpoint()
-        before, now = now, tried.count()
+    tried, more = None, True
+    while more:
+        fits = spread(wanted).join(spread(usable), "_series").select("_series", "may_drift", *ORDER, _fit("factor", "rows", "m", *ORDER).alias("fit")).checkpoint()
+        tried, more = fits if tried is None else tried.unionByName(fits).coalesce(tasks), not fits.isEmpty()
         lowest = F.min_by(F.struct("may_drift", *ORDER, "fit"), F.when(F.col("fit.aic").isNotNull(), F.struct("fit.aic", *ORDER)))
         best = tried.groupBy("_series").agg(lowest.alias("best"), F.count("*").cast("int").alias("n_models"))
         near = best.select("_series", "best.*").select("_series", F.explode(_neighbours()).alias("order")).select("_series", "order.*").distinct()
         possible = (F.greatest("p", "q") <= sarima.MAX_LAG) & (F.greatest("seasonal_p", "seasonal_q") <= sarima.MAX_SEASONAL)
         wanted = near.filter(possible & (F.least(*ORDER[:4]) >= 0)).join(tried, ["_series", *ORDER], "left_anti")
     found = best.select("_series", "n_models", *[F.col(f"best.{name}") for name in ORDER], "best.fit.*")
-    return known.join(found, "_series", "left").withColumns({
+    return spread(known).join(spread(found), "_series", "left").withColumns({
         "d": F.col("_summary.d"), "seasonal_d": F.col("_summary.seasonal_d"), "n_models": F.coalesce("n_models", F.lit(0)),
         "status": F.when(F.col("aic").isNull(), "too_short").otherwise("ok")}).drop("_series", "_summary")
 
