@@ -22,6 +22,7 @@ WORDS = 5
 PERCENT = 75
 TASK_MEMBERS = 10_000  # a larger cluster is multiplied in square blocks of this many documents
 COLUMN_BLOCK = 128
+SIGNS = ("sign1", "sign2", "n_shingles")  # equal for equal sets
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +162,15 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return root
 
 
+def set_classes(sets: DataFrame) -> DataFrame:
+    """Each different set with the smallest id that has it, and in `class` a row that stands for it.
+
+    That is a row with the set's n-grams, if any has them, so they are read there and not shuffled to find the classes.
+    """
+    holder = F.min(F.when(F.col("rare").isNotNull(), F.col("row")))  # ids may repeat, rows don't
+    return sets.groupBy(*SIGNS).agg(F.coalesce(holder, F.min("row")).alias("class"), F.min("doc").alias("least_doc"))
+
+
 def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, task_members: int = TASK_MEMBERS) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` of each document.
 
@@ -177,10 +187,9 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, t
     found.write.mode("overwrite").parquet(path)
     sets = spark.read.parquet(path)
 
-    signs = ["sign1", "sign2", "n_shingles"]
-    classes = sets.groupBy(*signs).agg(F.min("row").alias("class"), F.min("doc").alias("least_doc"))  # ids may repeat, rows don't
-    wanted = sets.filter("rare IS NOT NULL").dropDuplicates(signs).join(classes, signs).select("class", "rare", "members")
-    rare = wanted.select("class", F.explode("rare").alias("token"))
+    signs, classes = list(SIGNS), set_classes(sets)
+    wanted = sets.filter("rare IS NOT NULL").select(F.col("row").alias("class"), "rare", "members")
+    rare = wanted.join(classes.select("class"), "class", "left_semi").select("class", F.explode("rare").alias("token"))
     least = rare.groupBy("token").agg(F.min("class").alias("least"), F.count("*").alias("n")).filter("n > 1")
     meeting = rare.join(least, "token").select(F.col("class").alias("a"), F.col("least").alias("b")).distinct()
     clusters = connected_components(meeting).withColumnRenamed("node", "class").withColumnRenamed("component", "cluster")

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fareline.llm.overlap import linked, similar_documents
+from fareline.llm.overlap import linked, set_classes, similar_documents
 from fareline.llm.repeats import remove_repeats
 
 from .rows import documents, sentence, table
@@ -53,6 +53,12 @@ def test_null_ids_and_an_empty_table(spark):
     assert similar_documents(table(spark, rows).limit(0)).count() == 0
 
 
+def test_a_set_is_named_by_a_row_that_has_its_ngrams(spark):
+    rows = [(0, 7, 1, 1, 9, None), (5, 8, 1, 1, 9, [3]), (6, 6, 1, 1, 9, [3]), (1, 2, 4, 4, 9, None), (2, 1, 4, 4, 9, None)]
+    sets = spark.createDataFrame(rows, "row long, doc long, sign1 long, sign2 long, n_shingles long, rare array<long>")
+    assert {(r.sign1, r["class"], r.least_doc) for r in set_classes(sets).collect()} == {(1, 5, 6), (4, 1, 1)}
+
+
 def test_other_texts_without_an_id_or_with_the_same_stay_apart(spark):
     rng = __import__("random").Random(6)
     one, two, three = (sentence(rng, 80) for _ in range(3))
