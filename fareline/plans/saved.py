@@ -14,6 +14,7 @@ from fareline.operators.baselines import constant_fallback
 from fareline.operators.forecasters import price_arrays, smoothed_hybrid
 from fareline.operators.model_sets import list_sets, load_part, save_part, stored_parts
 from fareline.plans.bookings import stored_bookings
+from fareline.plans.prepare import fitted_encoders
 from fareline.plans.refresh import MODELS, three_model_forecasts
 from fareline.plans.sequence import train_residuals
 from fareline.plans.series import daily_price_series
@@ -63,7 +64,7 @@ def save_models(spark: SparkSession, folder: str, results: str | None = None, h:
     models, run_id = f"{results or root}/models", latest_run(spark, results or folder).first().run_id
     series = daily_price_series(spark, folder)
     cleaned = stored_bookings(spark, folder)
-    save_part(P.fit_encoders(P.temporal_split(cleaned), cleaned), models, "encoders", run_id)
+    save_part(fitted_encoders(cleaned), models, "encoders", run_id)
     changes = train_residuals(spark, folder)
     save_part(network.as_row(spark, changes), models, "hybrid_lstm", run_id)
     names = [f"residual_lag_{Q.LOOKBACK - i}" for i in range(Q.LOOKBACK)] + list(P.DAY_FEATURES)
