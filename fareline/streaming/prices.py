@@ -29,21 +29,21 @@ def fares(bookings: DataFrame) -> DataFrame:
 def price_changes(fares: DataFrame) -> DataFrame:
     """One row per series, day and extract with bookings for it: their number and the exact median price before and after.
 
-    Extracts count in the order of their names. Equal prices are counted first, and each count then goes to its own and
-    every later extract of the day, so a busy day costs its distinct prices and not its bookings.
+    Extracts count in the order of their names. Equal prices are counted first. The counts of a day are then gone through
+    once, extract by extract, with a running median, so no price is repeated for the extracts behind its own.
     """
     series = F.explode(F.array(F.col("route"), F.lit(ALL_SERIES)))
-    counts = (fares.groupBy("route", "day", "source_file", "price").agg(F.count(F.lit(1)).alias("n"))
-              .select(series.alias("route"), "day", "source_file", "price", "n").filter("route IS NOT NULL")
-              .groupBy("route", "day", "source_file", "price").agg(F.sum("n").alias("n")))
-    extracts = counts.groupBy("route", "day").agg(F.array_sort(F.collect_set("source_file")).alias("extracts"))
-    later = F.explode(F.filter("extracts", lambda name: name >= F.col("source_file")))
-    reached = counts.join(extracts, ["route", "day"]).withColumn("reached", later)
-    own = F.when(F.col("reached") == F.col("source_file"), F.col("n")).otherwise(0)
-    known = reached.groupBy("route", "day", F.col("reached").alias("source_file")).agg(
-        F.sum(own).alias("n_new"), F.sum("n").alias("n_total"), F.percentile("price", F.lit(0.5), F.col("n")).alias("price_after"))
-    before = F.lag("price_after").over(Window.partitionBy("route", "day").orderBy("source_file"))
-    return known.select("route", "day", "source_file", "n_new", "n_total", before.alias("price_before"), "price_after")
+    named = fares.filter("source_file IS NOT NULL").select(series.alias("route"), "day", "source_file", "price")
+    counts = named.filter("route IS NOT NULL").groupBy("route", "day", "source_file", "price").agg(F.count(F.lit(1)).alias("n"))
+    extracts = Window.partitionBy("route", "day").orderBy("source_file")
+    so_far = extracts.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counts.select("route", "day", "source_file", F.lead("source_file").over(extracts).alias("_next"), F.sum("n").over(so_far).alias("n_total"),
+                            F.percentile("price", F.lit(0.5), F.col("n")).over(so_far).alias("price_after"))
+    # All rows of an extract hold its figures; the last one stays, and the order is kept, so nothing is sorted again.
+    known = running.filter(~F.col("source_file").eqNullSafe(F.col("_next")))
+    new = F.col("n_total") - F.lag("n_total", 1, 0).over(extracts)
+    before = F.lag("price_after").over(extracts)
+    return known.select("route", "day", "source_file", new.alias("n_new"), "n_total", before.alias("price_before"), "price_after")
 
 
 def read_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,8 @@ def update_daily_prices(spark: SparkSession, folder: str, store_path: str | None
         months = [row.month for row in new.select("month").distinct().collect()]
         known = known.filter(F.col("month").isin(months) & (F.col("batch") <= batch))
         # A day of one route is also a day of the series of all routes, so all fares of the day are needed.
-        touched = known.join(new.select("day").distinct(), "day", "left_semi")
+        # There are few days, so they go to the fares: dealt by day, a whole day of all routes would weigh on one task.
+        touched = known.join(F.broadcast(new.select("day").distinct()), "day", "left_semi")
         changed = new.select(F.explode(F.array("route", F.lit(ALL_SERIES))).alias("route"), "day").distinct()
         write_batch(price_changes(touched).join(changed, ["route", "day"], "left_semi"), f"{root}/changes", batch)
 

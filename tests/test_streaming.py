@@ -69,3 +69,15 @@ def test_extracts_may_come_in_any_order_in_parts_and_twice(spark, sf0001):
     batches = len([name for name in os.listdir(f"{root}/changes") if name.startswith("batch=")])
     assert batches == 3 and rows_of(prices.update_daily_prices(spark, folder, root)) == rows_of(found)
     assert len([name for name in os.listdir(f"{root}/changes") if name.startswith("batch=")]) == 3
+
+
+def test_running_medians_do_not_repeat_prices_for_later_extracts(spark):
+    # Made-up prices of one day: null routes count only for the series of all routes, extracts without a name for none.
+    day = dt.date(2024, 1, 1)
+    rows = [("b", "A-B", 4.0), ("b", "A-B", 4.0), ("a", "A-B", 1.0), ("c", "A-B", 9.0), ("c", None, 10.0), (None, "A-B", 99.0)]
+    found = prices.price_changes(spark.createDataFrame([(s, r, day, p) for s, r, p in rows], "source_file string, route string, day date, price double"))
+    assert rows_of(found) == [
+        ("A-B", day, "a", 1, 1, None, 1.0), ("A-B", day, "b", 2, 3, 1.0, 4.0), ("A-B", day, "c", 1, 4, 4.0, 4.0),
+        ("ALL", day, "a", 1, 1, None, 1.0), ("ALL", day, "b", 2, 3, 1.0, 4.0), ("ALL", day, "c", 2, 5, 4.0, 4.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Generate") == 1
