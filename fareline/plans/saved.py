@@ -62,10 +62,10 @@ def save_models(spark: SparkSession, folder: str, results: str | None = None, h:
     """
     root = new_work_dir(spark, "saved-models")
     models, run_id = f"{results or root}/models", latest_run(spark, results or folder).first().run_id
-    series = daily_price_series(spark, folder)
     cleaned = stored_bookings(spark, folder)
+    series = daily_price_series(spark, folder, cleaned)
     save_part(fitted_encoders(cleaned), models, "encoders", run_id)
-    changes = train_residuals(spark, folder)
+    changes = train_residuals(spark, folder, cleaned, load_part(spark, models, "encoders", run_id))
     save_part(network.as_row(spark, changes), models, "hybrid_lstm", run_id)
     names = [f"residual_lag_{Q.LOOKBACK - i}" for i in range(Q.LOOKBACK)] + list(P.DAY_FEATURES)
     scales = list(zip(names, changes.center.tolist(), changes.spread.tolist()))
